@@ -29,7 +29,7 @@ _INTEGER_TEXT = r"(?U)^\s*[+-]?[0-9]+\s*$"
 def ymd_date(col: Column) -> Column:
     """Date from exactly 'yyyy-m-d' text (1- or 2-digit month and day) naming a real day, else NULL."""
     text = F.coalesce(col, F.lit(""))
-    return F.when(text.rlike(_YMD_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-M-d")).cast("date"))
+    return F.when(text.rlike(_YMD_PATTERN), text.try_cast("date"))
 
 
 def is_integer_text(col: Column) -> Column:

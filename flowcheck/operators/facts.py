@@ -67,7 +67,6 @@ def upsert_capacity_facts(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     return capacity_fact_rows(publish.capacity_rows(publish.typed_accepted(inputs, as_of)))
 
 
-EXPORT_ORDER = (F.col("date").desc_nulls_first(), F.col("pipeline_id").asc_nulls_first(), F.col("key_point_standard").asc_nulls_first())
 
 
 def flow_export_sorted(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:

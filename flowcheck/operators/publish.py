@@ -25,8 +25,8 @@ from flowcheck.functions.text import (
     trade_type_standard,
 )
 from flowcheck.operators import throughput as tp
-from flowcheck.session import AS_OF
-from flowcheck.sources.tables import Inputs
+from flowcheck.session import AS_OF, reuse
+from flowcheck.sources.tables import Inputs, memoized
 
 FLOW_COLUMNS = (
     "delivery_id", "date", "pipeline_id", "key_point_standard", "trade_type_standard", "pipeline_name",
@@ -51,9 +51,10 @@ def _stamp(ts: _dt.datetime | None) -> Column:
     return F.lit(ts or run_time()).cast("timestamp")
 
 
+@memoized
 def typed_accepted(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Accepted rows of non-fatal deliveries, typed, with their contract columns."""
-    return tp.typed_rows(tp.accepted_rows(tp.annotate_rows(inputs, as_of)))
+    return reuse(tp.typed_rows(tp.accepted_rows(tp.annotate_rows(inputs, as_of))))
 
 
 # ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from flowcheck.operators import facts, publish
 from flowcheck.operators import throughput as tp
 from flowcheck.operators import workbooks as wb
 from flowcheck.session import AS_OF
-from flowcheck.sources.tables import Inputs
+from flowcheck.sources.tables import Inputs, memoized
 
 SUMMARY_COLUMNS = (
     "delivery_id", "source_name", "file_kind", "total_rows", "passed_rows", "rejected_rows", "warned_rows", "fatal",
@@ -23,6 +23,7 @@ SUMMARY_COLUMNS = (
 )
 
 
+@memoized
 def all_reports(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """One report row per delivery of any kind, with the alphabetically first fatal rule."""
     t = tp.throughput_report(inputs, as_of).select(
@@ -68,7 +69,7 @@ def smallest_k(df: DataFrame, group: list[str], value: str, k: int, buckets: int
 def delivery_report_extras(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Accepted date range, accepted throughput and the first rejected lines per sound delivery."""
     status = tp.delivery_status(inputs)
-    annotated = tp.annotate_rows(inputs, as_of, status)
+    annotated = tp.annotate_rows(inputs, as_of)
     rejected = F.size("issues") > 0
     date = ymd_date(F.col("date"))
     thr = parse_decimal(F.col("throughput"))

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from flowcheck.functions.dates import integer_value, is_integer_text, ymd_date
 from flowcheck.functions.numbers import parse_decimal
 from flowcheck.functions.text import is_blank, normalized
-from flowcheck.session import AS_OF
+from flowcheck.session import AS_OF, reuse
 from flowcheck.sources.history import parse_history
-from flowcheck.sources.tables import Inputs
+from flowcheck.sources.tables import Inputs, memoized
 
 # Text cells of a throughput row, in header order.
 CELL_COLUMNS = (
@@ -99,6 +99,7 @@ def _header_names(header: Column) -> Column:
     return F.transform(header, lambda x, i: F.when(i == 0, F.regexp_replace(x, "^﻿", "")).otherwise(x))
 
 
+@memoized
 def delivery_status(inputs: Inputs) -> DataFrame:
     """One row per throughput delivery: contract columns, row count and structural issues.
 
@@ -125,7 +126,7 @@ def delivery_status(inputs: Inputs) -> DataFrame:
         .cast(f"array<{_BATCH_ISSUE}>")
     )
     unreadable = F.col("byte_size").isNull() | F.col("header").isNull()
-    return d.select(
+    return reuse(d).select(
         "delivery_id", "source_name", "raw_filename", "retrieved_at", "run_id", "run_type",
         "expected_company", "expected_pipeline", "style", "pipeline_id", "key_points",
         "boundary_key_point", "boundary_slug", "capacity_key_point", "has_volume_split",
@@ -156,17 +157,55 @@ def helper_flag(style: Column, key_point: Column, product: Column) -> Column:
     return F.when(style == "system", normalized(key_point) == "system").otherwise(nprod.isin("", "total"))
 
 
+def _prepared(rows: DataFrame) -> DataFrame:
+    """Normalised texts and parsed values computed once per row, so every rule reads columns.
+
+    Keeping each parse in its own column keeps the rule projection small enough
+    for whole-stage code generation.
+    """
+    return rows.select(
+        "*",
+        ymd_date(F.col("date")).alias("_date"),
+        (is_integer_text(F.col("month")) & is_integer_text(F.col("year"))).alias("_ints_ok"),
+        integer_value(F.col("month")).alias("_month_v"),
+        integer_value(F.col("year")).alias("_year_v"),
+        normalized(F.col("company")).alias("_company"),
+        normalized(F.col("pipeline")).alias("_pipeline"),
+        normalized(F.col("key_point")).alias("_kp"),
+        normalized(F.col("product")).alias("_product"),
+        normalized(F.col("direction_of_flow")).alias("_direction"),
+        normalized(F.col("trade_type")).alias("_trade"),
+        normalized(F.col("reason_for_variance")).alias("_reason"),
+        normalized(F.col("committed_volumes")).alias("_committed_text"),
+        normalized(F.col("uncommitted_volumes")).alias("_uncommitted_text"),
+        normalized(F.col("nameplate_capacity")).alias("_nameplate_text"),
+        normalized(F.col("available_capacity")).alias("_available_text"),
+        parse_decimal(F.col("latitude")).alias("_lat"),
+        parse_decimal(F.col("longitude")).alias("_lon"),
+        parse_decimal(F.col("throughput")).alias("_thr"),
+        parse_decimal(F.col("committed_volumes")).alias("_committed"),
+        parse_decimal(F.col("uncommitted_volumes")).alias("_uncommitted"),
+        parse_decimal(F.col("nameplate_capacity")).alias("_nameplate"),
+        parse_decimal(F.col("available_capacity")).alias("_available"),
+    )
+
+
+_PREPARED = (
+    "_date", "_ints_ok", "_month_v", "_year_v", "_company", "_pipeline", "_kp", "_product", "_direction", "_trade",
+    "_reason", "_committed_text", "_uncommitted_text", "_nameplate_text", "_available_text", "_lat", "_lon", "_thr",
+    "_committed", "_uncommitted", "_nameplate", "_available",
+)
+
+
 def _date_issues(as_of: _dt.date) -> list[Column]:
-    date = ymd_date(F.col("date"))
-    bad_format = date.isNull()
-    ints_ok = is_integer_text(F.col("month")) & is_integer_text(F.col("year"))
-    month_v = integer_value(F.col("month"))
-    year_v = integer_value(F.col("year"))
+    date = F.col("_date")
+    ints_ok = F.col("_ints_ok")
+    month_v, year_v = F.col("_month_v"), F.col("_year_v")
     in_range = month_v.between(1, 12) & year_v.between(1000, 9999)
     matches = (month_v == F.month(date)) & (year_v == F.year(date))
-    ok_format = ~bad_format
+    ok_format = date.isNotNull()
     return [
-        _issue(bad_format, "date_format"),
+        _issue(~ok_format, "date_format"),
         _issue(ok_format & (F.dayofmonth(date) != 1), "month_start"),
         _issue(ok_format & (date > F.lit(as_of)), "future_date"),
         _issue(ok_format & ~ints_ok, "month_year_type"),
@@ -176,14 +215,14 @@ def _date_issues(as_of: _dt.date) -> list[Column]:
 
 
 def _domain_issues() -> list[Column]:
-    nkp = normalized(F.col("key_point"))
-    nprod = normalized(F.col("product"))
+    nkp = F.col("_kp")
+    nprod = F.col("_product")
     key_point_bad = F.when(F.col("style") == "mainline", ~nkp.rlike("[A-Za-z0-9]")).otherwise(
         ~F.coalesce(F.array_contains(F.col("key_points"), nkp), F.lit(False))
     )
     return [
-        _issue(~F.coalesce(normalized(F.col("company")) == F.col("expected_company"), F.lit(False)), "company"),
-        _issue(~F.coalesce(normalized(F.col("pipeline")) == F.col("expected_pipeline"), F.lit(False)), "pipeline"),
+        _issue(~F.coalesce(F.col("_company") == F.col("expected_company"), F.lit(False)), "company"),
+        _issue(~F.coalesce(F.col("_pipeline") == F.col("expected_pipeline"), F.lit(False)), "pipeline"),
         _issue(key_point_bad, "key_point"),
         _issue((nprod != "") & ~nprod.isin(*ALLOWED_PRODUCTS), "product"),
         _issue((F.col("style") == "system") & (nkp != "system") & nprod.isin("", "total"), "product_helper"),
@@ -191,34 +230,28 @@ def _domain_issues() -> list[Column]:
 
 
 def _measure_issues() -> list[Column]:
-    lat = parse_decimal(F.col("latitude"))
-    lon = parse_decimal(F.col("longitude"))
-    thr = parse_decimal(F.col("throughput"))
-
     def volume_bad(c: str) -> Column:
-        present = F.col(c).isNotNull() & ~is_blank(F.col(c))
-        v = parse_decimal(F.col(c))
-        return (present & ~F.coalesce(v >= 0, F.lit(False))).cast("int")
+        present = F.col(c).isNotNull() & (F.col(f"_{c.split('_')[0]}_text") != "")
+        return (present & ~F.coalesce(F.col(f"_{c.split('_')[0]}") >= 0, F.lit(False))).cast("int")
 
     def capacity_bad(c: str) -> Column:
-        v = parse_decimal(F.col(c))
-        return (~is_blank(F.col(c)) & ~F.coalesce(v > 0, F.lit(False))).cast("int")
+        name = c.split("_")[0]
+        return ((F.col(f"_{name}_text") != "") & ~F.coalesce(F.col(f"_{name}") > 0, F.lit(False))).cast("int")
 
     volume_count = volume_bad("committed_volumes") + volume_bad("uncommitted_volumes")
     capacity_count = capacity_bad("nameplate_capacity") + capacity_bad("available_capacity")
-    avail = parse_decimal(F.col("available_capacity"))
     reason = F.col("reason_for_variance")
     non_helper = ~F.col("is_helper")
     return [
-        _issue(non_helper & ~F.coalesce(lat.between(0.0, 90.0), F.lit(False)), "latitude"),
-        _issue(non_helper & ~F.coalesce(lon.between(-180.0, 0.0), F.lit(False)), "longitude"),
-        _issue(non_helper & ~normalized(F.col("direction_of_flow")).isin(*ALLOWED_DIRECTIONS), "direction_of_flow"),
-        _issue(non_helper & ~normalized(F.col("trade_type")).isin(*ALLOWED_TRADE_TYPES), "trade_type"),
-        _issue(non_helper & ~F.coalesce(thr >= 0, F.lit(False)), "throughput"),
+        _issue(non_helper & ~F.coalesce(F.col("_lat").between(0.0, 90.0), F.lit(False)), "latitude"),
+        _issue(non_helper & ~F.coalesce(F.col("_lon").between(-180.0, 0.0), F.lit(False)), "longitude"),
+        _issue(non_helper & ~F.col("_direction").isin(*ALLOWED_DIRECTIONS), "direction_of_flow"),
+        _issue(non_helper & ~F.col("_trade").isin(*ALLOWED_TRADE_TYPES), "trade_type"),
+        _issue(non_helper & ~F.coalesce(F.col("_thr") >= 0, F.lit(False)), "throughput"),
         _issue(non_helper & (volume_count > 0), "volume_metric", volume_count),
         _issue(non_helper & (capacity_count > 0), "capacity_metric", capacity_count),
-        _issue(non_helper & F.coalesce(reason != "", F.lit(False)) & is_blank(reason), "reason_for_variance"),
-        _issue(non_helper & (F.col("style") == "border") & ~F.coalesce(avail > 0, F.lit(False)), "available_capacity"),
+        _issue(non_helper & F.coalesce(reason != "", F.lit(False)) & (F.col("_reason") == ""), "reason_for_variance"),
+        _issue(non_helper & (F.col("style") == "border") & ~F.coalesce(F.col("_available") > 0, F.lit(False)), "available_capacity"),
     ]
 
 
@@ -251,21 +284,27 @@ def rows_with_contract(inputs: Inputs, status: DataFrame | None = None, sound_on
         "pipeline_id", "boundary_key_point", "boundary_slug", "capacity_key_point", "has_volume_split",
         "retrieved_at",
     )
+    if inputs.small_deliveries():
+        contract = F.broadcast(contract)
     return inputs.throughput_raw.join(contract, "delivery_id", "inner")
 
 
-def annotate_rows(inputs: Inputs, as_of: _dt.date = AS_OF, status: DataFrame | None = None) -> DataFrame:
+@memoized
+def annotate_rows(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Rows of sound deliveries with ``is_helper``, ``group_size`` and an ``issues`` array.
 
     ``issues`` holds (rule, occurrences) for every broken row rule; all are errors.
     """
-    rows = rows_with_contract(inputs, status)
-    rows = rows.withColumn("is_helper", helper_flag(F.col("style"), F.col("key_point"), F.col("product")))
-    rows = rows.withColumn("group_size", duplicate_group_size())
+    rows = _prepared(rows_with_contract(inputs))
+    is_helper = F.when(F.col("style") == "system", F.col("_kp") == "system").otherwise(F.col("_product").isin("", "total"))
+    rows = rows.withColumn("is_helper", is_helper)
+    trade = F.when(F.col("style") == "mainline", F.col("_trade")).otherwise(F.lit(""))
+    key = [F.col("delivery_id"), normalized(F.col("date")), F.col("_pipeline"), F.col("_kp"), F.col("_product"), trade]
+    rows = rows.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     issues = _date_issues(as_of) + _domain_issues() + _measure_issues() + [
         _issue(F.col("group_size") > 1, DUPLICATE_RULE)
     ]
-    return rows.withColumn("issues", F.array_compact(F.array(*issues)).cast(f"array<{_ISSUE}>"))
+    return reuse(rows.withColumn("issues", F.array_compact(F.array(*issues)).cast(f"array<{_ISSUE}>")).drop(*_PREPARED))
 
 
 def row_issues(annotated: DataFrame) -> DataFrame:
@@ -374,6 +413,7 @@ def row_count_drift(inputs: Inputs, status: DataFrame | None = None) -> DataFram
 # Per-delivery reports
 # ---------------------------------------------------------------------------
 
+@memoized
 def throughput_report(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """One row per throughput delivery: counts, fatal flag, batch issues and issue counts per rule.
 
@@ -381,7 +421,7 @@ def throughput_report(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     per-delivery side, so nothing of row size crosses the final joins.
     """
     status = delivery_status(inputs)
-    annotated = annotate_rows(inputs, as_of, status)
+    annotated = annotate_rows(inputs, as_of)
     rejected = annotated.groupBy("delivery_id").agg(
         F.count_if(F.size("issues") > 0).alias("rejected_rows")
     )

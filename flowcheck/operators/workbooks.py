@@ -9,7 +9,7 @@ the workbook, so one job handles any number of workbook deliveries.
 from __future__ import annotations
 
 import datetime as _dt
-import unicodedata
+import functools
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -27,9 +27,9 @@ from flowcheck.functions.dates import (
 from flowcheck.functions.numbers import m3_to_barrels, parse_decimal
 from flowcheck.functions.text import strip_ws
 from flowcheck.operators.throughput import prior_counts
-from flowcheck.session import AS_OF
+from flowcheck.session import AS_OF, reuse
 from flowcheck.sources.history import parse_history
-from flowcheck.sources.tables import Inputs
+from flowcheck.sources.tables import Inputs, memoized
 
 HIST_SHEET = "HIST - cubic meters per day"
 RAIL_SHEET = "CrudeOilExportsByRail"
@@ -79,9 +79,15 @@ def throughput_header_name(col: Column) -> Column:
     return F.translate(F.lower(strip_ws(col)), " -/()", "___")
 
 
-@F.pandas_udf("string")
-def _nfkd(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKD", v))
+@functools.lru_cache(maxsize=1)
+def _nfkd():
+    # Defined inside so the function ships by value to Python workers.
+    def nfkd(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(lambda v: None if v is None else ud.normalize("NFKD", v))
+
+    return F.pandas_udf(nfkd, "string")
 
 
 def rail_header_name(col: Column) -> Column:
@@ -90,7 +96,7 @@ def rail_header_name(col: Column) -> Column:
     Unicode decomposition has no native Spark function; the Arrow-batched helper
     only ever sees header cells (six per workbook).
     """
-    return F.translate(strip_ws(F.lower(_nfkd(col))), " ()\n", "__")
+    return F.translate(strip_ws(F.lower(_nfkd()(col))), " ()\n", "__")
 
 
 # ---------------------------------------------------------------------------
@@ -116,6 +122,7 @@ def _fold(cells: DataFrame, names: tuple[str, ...], name_col: str = "name") -> l
 # Production history sheet
 # ---------------------------------------------------------------------------
 
+@memoized
 def production_headers(inputs: Inputs) -> DataFrame:
     """Per production workbook: the normalised header names of row 1 and whether all 21 are present."""
     cells = _cells(inputs, "production_xlsx", HIST_SHEET).where(F.col("row") == 1)
@@ -129,6 +136,7 @@ def production_headers(inputs: Inputs) -> DataFrame:
     )
 
 
+@memoized
 def production_sheet_table(inputs: Inputs) -> DataFrame:
     """History sheet as a table: one row per data row with a cell under a measure name."""
     cells = _cells(inputs, "production_xlsx", HIST_SHEET)
@@ -138,9 +146,10 @@ def production_sheet_table(inputs: Inputs) -> DataFrame:
     any_measure = F.lit(False)
     for m in MEASURES:
         any_measure = any_measure | F.col(m).isNotNull()
-    return table.where(any_measure)
+    return reuse(table.where(any_measure))
 
 
+@memoized
 def _production_rows(inputs: Inputs, as_of: _dt.date) -> DataFrame:
     """Data rows of workbooks with a complete header, with month validity and claims."""
     ok = production_headers(inputs).where("headers_ok").select("delivery_id")
@@ -150,7 +159,7 @@ def _production_rows(inputs: Inputs, as_of: _dt.date) -> DataFrame:
     rows = rows.withColumn("month_date", month).withColumn("month_valid", valid)
     rows = rows.select("*", *[parse_decimal(F.col(m)).alias(f"v_{m}") for m in MEASURES])
     claim_rank = F.row_number().over(Window.partitionBy("delivery_id", "month_date", "month_valid").orderBy("sheet_row"))
-    return rows.withColumn("claims", F.col("month_valid") & (claim_rank == 1))
+    return reuse(rows.withColumn("claims", F.col("month_valid") & (claim_rank == 1)))
 
 
 def _production_issues(rows: DataFrame) -> DataFrame:
@@ -220,6 +229,7 @@ def excel_serial_dates(inputs: Inputs) -> DataFrame:
     )
 
 
+@memoized
 def latest_production_month(inputs: Inputs) -> DataFrame:
     """Latest month with data per production workbook (NULL when a label fails to parse)."""
     cells = _cells(inputs, "production_xlsx", HIST_SHEET).where(F.col("row") > 1)
@@ -235,6 +245,7 @@ def latest_production_month(inputs: Inputs) -> DataFrame:
     )
 
 
+@memoized
 def select_report_sheet(inputs: Inputs) -> DataFrame:
     """This year's annual table sheet, else last year's, else NULL (year of the retrieval, UTC)."""
     d = workbook_deliveries(inputs, "production_xlsx").select("delivery_id", "retrieved_at")
@@ -253,6 +264,7 @@ def select_report_sheet(inputs: Inputs) -> DataFrame:
     )
 
 
+@memoized
 def production_report_metadata(inputs: Inputs) -> DataFrame:
     sheet = select_report_sheet(inputs)
     a2 = inputs.workbook_cells.where((F.col("row") == 2) & (F.col("col") == 1)).select(
@@ -266,16 +278,17 @@ def production_report_metadata(inputs: Inputs) -> DataFrame:
         .when(F.col("a2").isNull() | (strip_ws(F.col("a2")) == ""), F.lit("report date cell A2 is empty"))
         .when(date.isNull(), F.lit("report date cell A2 does not parse"))
     )
-    return j.join(latest_production_month(inputs), "delivery_id", "left").select(
+    return reuse(j.join(latest_production_month(inputs), "delivery_id", "left").select(
         "delivery_id", "report_sheet", F.col("a2").alias("report_label"), date.alias("report_date"),
         "latest_data_month", error.alias("error"),
-    )
+    ))
 
 
 # ---------------------------------------------------------------------------
 # Rail export sheet
 # ---------------------------------------------------------------------------
 
+@memoized
 def rail_headers(inputs: Inputs) -> DataFrame:
     cells = _cells(inputs, "rail_xlsx", RAIL_SHEET).where(
         (F.col("row") == RAIL_HEADER_ROW) & F.col("col").between(RAIL_FIRST_COL, RAIL_LAST_COL)
@@ -288,6 +301,7 @@ def rail_headers(inputs: Inputs) -> DataFrame:
     )
 
 
+@memoized
 def rail_sheet_table(inputs: Inputs) -> DataFrame:
     """Export sheet as a table: rows after row 8 with a cell in B:G, named by the row-8 header."""
     cells = _cells(inputs, "rail_xlsx", RAIL_SHEET).where(
@@ -295,9 +309,10 @@ def rail_sheet_table(inputs: Inputs) -> DataFrame:
     )
     header = rail_headers(inputs).where(F.col("name").isNotNull()).select("delivery_id", "col", "name")
     data = cells.join(header, ["delivery_id", "col"], "left")
-    return data.groupBy("delivery_id", F.col("row").alias("sheet_row")).agg(*_fold(data, RAIL_COLUMNS))
+    return reuse(data.groupBy("delivery_id", F.col("row").alias("sheet_row")).agg(*_fold(data, RAIL_COLUMNS)))
 
 
+@memoized
 def rail_header_status(inputs: Inputs) -> DataFrame:
     names = rail_headers(inputs).groupBy("delivery_id").agg(F.collect_set("name").alias("names"))
     ids = workbook_deliveries(inputs, "rail_xlsx").select("delivery_id")
@@ -306,6 +321,7 @@ def rail_header_status(inputs: Inputs) -> DataFrame:
     return ids.join(names, "delivery_id", "left").select("delivery_id", (F.size(F.array_except(required, have)) == 0).alias("headers_ok"))
 
 
+@memoized
 def forward_fill_year(inputs: Inputs) -> DataFrame:
     """Rows with a volume, with the last written year carried down (a year on a dropped row is lost).
 
@@ -316,6 +332,7 @@ def forward_fill_year(inputs: Inputs) -> DataFrame:
     return rows.withColumn("year_filled", F.last("year", ignorenulls=True).over(w))
 
 
+@memoized
 def _rail_rows(inputs: Inputs) -> DataFrame:
     """Checked rail rows: filled year, month validity, claims and the first failing rule."""
     ok = rail_header_status(inputs).where("headers_ok").select("delivery_id")
@@ -333,9 +350,9 @@ def _rail_rows(inputs: Inputs) -> DataFrame:
         .when(~F.col("claims"), F.lit("year_month"))
         .when(~F.coalesce(volume >= 0, F.lit(False)), F.lit("volume_m3_per_day"))
     )
-    return rows.withColumn("rule", rule).withColumn("volume", volume).withColumn(
+    return reuse(rows.withColumn("rule", rule).withColumn("volume", volume).withColumn(
         "date", month_name_date(F.col("year_filled"), F.col("month"))
-    )
+    ))
 
 
 def check_rail_rows(inputs: Inputs) -> DataFrame:
@@ -349,12 +366,14 @@ def month_name_dates(inputs: Inputs) -> DataFrame:
     )
 
 
+@memoized
 def latest_rail_claim(inputs: Inputs) -> DataFrame:
     """Latest claimed month per rail workbook (rows failing only the volume check count)."""
     claims = _rail_rows(inputs).where("claims")
     return claims.groupBy("delivery_id").agg(F.max("date").alias("latest_month"))
 
 
+@memoized
 def latest_rail_month(inputs: Inputs) -> DataFrame:
     rows = forward_fill_year(inputs)
     date = month_name_date(F.col("year_filled"), F.col("month"))
@@ -363,6 +382,7 @@ def latest_rail_month(inputs: Inputs) -> DataFrame:
     return ids.join(agg, "delivery_id", "left")
 
 
+@memoized
 def find_update_label(inputs: Inputs) -> DataFrame:
     """The first 'last updated' label in A:H (row, then column) that holds a date or has a right neighbour."""
     cells = _cells(inputs, "rail_xlsx", RAIL_SHEET).where(F.col("col").between(1, 8))
@@ -388,6 +408,7 @@ def find_update_label(inputs: Inputs) -> DataFrame:
     )
 
 
+@memoized
 def assume_report_date(inputs: Inputs) -> DataFrame:
     """Last day of the latest claimed month, labelled 'ASSUMED:', when no label date parses."""
     found = find_update_label(inputs).where(F.col("report_date").isNull()).select("delivery_id")
@@ -404,6 +425,7 @@ def assume_report_date(inputs: Inputs) -> DataFrame:
     )
 
 
+@memoized
 def rail_report_metadata(inputs: Inputs) -> DataFrame:
     found = find_update_label(inputs)
     assumed = assume_report_date(inputs).select(
@@ -412,7 +434,7 @@ def rail_report_metadata(inputs: Inputs) -> DataFrame:
     j = found.join(assumed, "delivery_id", "left").join(latest_rail_month(inputs), "delivery_id", "left")
     use_found = F.col("report_date").isNotNull()
     date = F.when(use_found, F.col("report_date")).otherwise(F.col("assumed_date"))
-    return j.select(
+    return reuse(j).select(
         "delivery_id",
         F.lit(RAIL_SHEET).alias("report_sheet"),
         F.when(use_found, F.col("report_label")).otherwise(F.col("assumed_label")).alias("report_label"),
@@ -437,12 +459,14 @@ def _stale(both: DataFrame) -> DataFrame:
     return both.select("delivery_id", "latest_month", "report_date", stale.alias("stale"))
 
 
+@memoized
 def production_freshness(inputs: Inputs) -> DataFrame:
     ok = production_headers(inputs).where("headers_ok").select("delivery_id")
     meta = production_report_metadata(inputs).select("delivery_id", "report_date", F.col("latest_data_month").alias("latest_month"))
     return _stale(ok.join(meta, "delivery_id", "left"))
 
 
+@memoized
 def rail_freshness(inputs: Inputs) -> DataFrame:
     ok = rail_header_status(inputs).where("headers_ok").select("delivery_id")
     meta = rail_report_metadata(inputs).select("delivery_id", "report_date", "assumed")
@@ -537,6 +561,7 @@ def _report(rows: DataFrame, deliveries: DataFrame, headers: DataFrame, batch: D
     )
 
 
+@memoized
 def production_rows_checked(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Production rows with all row issues: errors plus reconciliation warnings."""
     rows = _production_issues(_production_rows(inputs, as_of))
@@ -548,6 +573,7 @@ def production_rows_checked(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFram
     return rows.withColumn("issues", F.concat("issues", warn))
 
 
+@memoized
 def production_report(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     d = workbook_deliveries(inputs, "production_xlsx")
     headers = production_headers(inputs).select("delivery_id", "headers_ok")
@@ -563,6 +589,7 @@ def production_report(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     return _report(all_rows, d, headers, stale, inputs)
 
 
+@memoized
 def rail_rows_checked(inputs: Inputs) -> DataFrame:
     rows = _rail_rows(inputs)
     issue = F.when(F.col("rule").isNotNull(), F.array(F.struct(F.col("rule").alias("rule"), F.lit(1).cast("bigint").alias("occurrences"), F.lit("error").alias("severity")))).otherwise(
@@ -571,6 +598,7 @@ def rail_rows_checked(inputs: Inputs) -> DataFrame:
     return rows.withColumn("issues", issue)
 
 
+@memoized
 def rail_report(inputs: Inputs) -> DataFrame:
     d = workbook_deliveries(inputs, "rail_xlsx")
     headers = rail_header_status(inputs)

@@ -48,3 +48,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value
+
+
+def reuse(df):
+    """Keep a frame that feeds several branches of one job, so it is computed once.
+
+    Blocks live in executor memory and spill to local disk; a lost executor's
+    blocks are recomputed from lineage, so this is safe under executor loss.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

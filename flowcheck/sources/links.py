@@ -8,8 +8,7 @@ relative-reference resolution.
 
 from __future__ import annotations
 
-import html
-from urllib.parse import urljoin
+import functools
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,14 +21,20 @@ _SCRIPTS = r"(?is)<script\b.*?</script\s*>"
 _HREFS = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 
 
-@F.pandas_udf("string")
-def _unescape(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else html.unescape(v))
+@functools.lru_cache(maxsize=1)
+def _udfs():
+    # Defined inside so the functions ship by value to Python workers.
+    def unescape(values: pd.Series) -> pd.Series:
+        import html as h
 
+        return values.map(lambda v: None if v is None else h.unescape(v))
 
-@F.pandas_udf("string")
-def _resolve(base: pd.Series, href: pd.Series) -> pd.Series:
-    return pd.Series([None if h is None else urljoin(b, h) for b, h in zip(base, href)], dtype=object)
+    def resolve(base: pd.Series, href: pd.Series) -> pd.Series:
+        from urllib.parse import urljoin as join
+
+        return pd.Series([None if r is None else join(b, r) for b, r in zip(base, href)], dtype=object)
+
+    return F.pandas_udf(unescape, "string"), F.pandas_udf(resolve, "string")
 
 
 def discover_file_links(pages: DataFrame) -> DataFrame:
@@ -50,10 +55,11 @@ def discover_file_links(pages: DataFrame) -> DataFrame:
     cand = page.select(
         "url", "page", F.posexplode_outer(F.filter("hrefs", lambda h: h.contains("&") | h.rlike(r"\.(csv|xlsx|xls)$"))).alias("pos", "h")
     )
-    decoded = cand.withColumn("h", F.when(F.col("h").contains("&"), _unescape(F.col("h"))).otherwise(F.col("h")))
+    unescape, resolve = _udfs()
+    decoded = cand.withColumn("h", F.when(F.col("h").contains("&"), unescape(F.col("h"))).otherwise(F.col("h")))
     ok = F.lit(False)
     for suffix in DATA_SUFFIXES:
         ok = ok | F.col("h").endswith(suffix)
     firsts = decoded.groupBy("page", "url").agg(F.min_by("h", F.when(ok, F.col("pos"))).alias("href"), F.max(ok.cast("int")).alias("any"))
     chosen = firsts.withColumn("href", F.when(F.col("any") == 1, F.col("href")))
-    return chosen.select("url", F.when(F.col("href").isNotNull(), _resolve(F.col("url"), F.col("href"))).alias("file_url"))
+    return chosen.select("url", F.when(F.col("href").isNotNull(), resolve(F.col("url"), F.col("href"))).alias("file_url"))
