@@ -16,6 +16,7 @@ from flowcheck.operators import workbooks as wb
 from flowcheck.sources import history as hist
 from flowcheck.sources import links
 from flowcheck.sources.tables import Inputs
+from flowcheck.streaming import jobs as streaming
 
 
 def check_batch_structure(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,3 +367,23 @@ def scan_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def discover_file_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """First data-file link of each crawled page."""
     return links.discover_file_links(Inputs(spark, base_dir).source_pages)
+
+
+def stream_latest_retrieval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest retrieval per source and file, maintained from the ledger read as a stream."""
+    return streaming.stream_latest_retrieval(spark, base_dir)
+
+
+def stream_row_count_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row-count history records appended as deliveries arrive, with drift flags."""
+    return streaming.stream_row_count_history(spark, base_dir)
+
+
+def stream_validate_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation counts per delivery kept current as throughput lines arrive."""
+    return streaming.stream_validate_throughput(spark, base_dir)
+
+
+def stream_monthly_flow_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly flow totals per delivery and pipeline kept current as lines arrive."""
+    return streaming.stream_monthly_flow_totals(spark, base_dir)
