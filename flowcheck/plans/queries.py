@@ -3,6 +3,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcheck.operators import facts as fac
@@ -13,6 +16,7 @@ from flowcheck.operators import publish as pub
 from flowcheck.operators import reports as rep
 from flowcheck.operators import throughput as tp
 from flowcheck.operators import workbooks as wb
+from flowcheck.plans import refresh
 from flowcheck.sources import history as hist
 from flowcheck.sources import links
 from flowcheck.sources.tables import Inputs
@@ -387,3 +391,9 @@ def stream_validate_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_monthly_flow_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly flow totals per delivery and pipeline kept current as lines arrive."""
     return streaming.stream_monthly_flow_totals(spark, base_dir)
+
+
+def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate every delivery, gate on fatal batches and publish every table; rows per output."""
+    out_dir = os.path.join(streaming.state_root(spark), f"refresh-{uuid.uuid4().hex}")
+    return refresh.full_refresh(spark, base_dir, out_dir)
