@@ -96,7 +96,7 @@ def raw_row_counts(throughput_raw: DataFrame) -> DataFrame:
 
 def _header_names(header: Column) -> Column:
     """Header cells with one leading byte-order mark removed from the first name."""
-    return F.transform(header, lambda x, i: F.when(i == 0, F.regexp_replace(x, "^﻿", "")).otherwise(x))
+    return F.transform(header, lambda x, i: F.when(i == 0, F.regexp_replace(x, "^\ufeff", "")).otherwise(x))
 
 
 @memoized
