@@ -129,7 +129,7 @@ def production_headers(inputs: Inputs) -> DataFrame:
     names = cells.groupBy("delivery_id").agg(F.collect_set(production_header_name(F.col("value"))).alias("names"))
     required = F.array(*[F.lit(n) for n in PRODUCTION_COLUMNS])
     ids = workbook_deliveries(inputs, "production_xlsx").select("delivery_id")
-    return ids.join(names, "delivery_id", "left").select(
+    return reuse(ids.join(names, "delivery_id", "left")).select(
         "delivery_id",
         F.coalesce(F.col("names"), F.array().cast("array<string>")).alias("names"),
         (F.size(F.array_except(required, F.coalesce(F.col("names"), F.array().cast("array<string>")))) == 0).alias("headers_ok"),
@@ -295,7 +295,7 @@ def rail_headers(inputs: Inputs) -> DataFrame:
     )
     named = cells.select("delivery_id", "col", rail_header_name(F.col("value")).alias("raw_name"))
     known = F.col("raw_name").isin(*RAIL_COLUMNS[:5])
-    return named.select(
+    return reuse(named).select(
         "delivery_id", "col", "raw_name",
         F.when(known, F.col("raw_name")).when(F.col("col") == RAIL_LAST_COL, F.lit("share_pct")).alias("name"),
     )
