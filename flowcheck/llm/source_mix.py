@@ -19,8 +19,8 @@ never taken. Rows that repeat a key are rounded like separate documents.
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,7 @@ from flowcheck.llm.texts import Texts, map_texts
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 NEAR = 0.005  # share of its target by which a source may be off before others make up for it
-GROUP = 20_000  # documents that one task settles at a time
+GROUP = 1000  # about as many documents are settled together, and so many leftovers after that
 
 
 def word_counts(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -63,12 +63,13 @@ def targets(sizes: pd.DataFrame, weights: tuple[float, ...] = WEIGHTS, most: flo
     return sizes.assign(target=target)
 
 
-def settle(part: pd.DataFrame, last: bool) -> pd.DataFrame:
+def settle(part: pd.DataFrame) -> pd.DataFrame:
     """Exchange expected words between documents until at most one has a fraction of a copy.
 
-    ``part`` has sizes, expected fractions between 0 and 1 and a random number per row. With
-    ``last``, the one that is left is rounded by its random number; where that puts a source
-    visibly off its target (one document is most of it), other documents make up for it.
+    ``part`` has sizes, expected fractions between 0 and 1 and a random number per row. If it
+    is all that is left of its source (one lot), the last fraction is rounded by its random
+    number; where that puts the source visibly off its target (one document is most of it),
+    other documents make up for it.
     """
     part = part.sort_values(["size", "draw"], ascending=False, kind="stable")
     size, share, draw = (part[c].astype(float).tolist() for c in ("size", "share", "draw"))
@@ -93,7 +94,7 @@ def settle(part: pd.DataFrame, last: bool) -> pd.DataFrame:
         moved = up if draw[i] * (up + down) < down else -down
         open_held, open_next = put(held, mine + moved), put(i, other - moved)
         held = i if open_next else held if open_held else None
-    if last and held is not None:
+    if held is not None and part["lots"].iloc[0] == 1:
         missing = share[held] * size[held]
         share[held] = float(draw[held] < share[held])
         missing -= share[held] * size[held]
@@ -107,45 +108,38 @@ def settle(part: pd.DataFrame, last: bool) -> pd.DataFrame:
     return part.assign(share=share)
 
 
-def _settling(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    return lambda part: settle(part, last)
-
-
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """Return ``key``, size, source_size, target, copies and taken (size times copies) of every document."""
     sized = settled(word_counts(docs, key, source, text))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     # One row per source: its order decides its weight. Strings sort by code point.
     sources = targets(per_source.orderBy(F.col("source").asc_nulls_last()).toPandas(), weights)
-    sources["number"] = np.arange(len(sources))
-    spark = docs.sparkSession
-    known = spark.createDataFrame(
-        [(r.source, int(r.source_size), float(r.target), int(r.number)) for r in sources.itertuples()] if len(sources) else [],
-        f"source {sized.schema['source'].dataType.simpleString()}, source_size long, target double, number long",
+    known = docs.sparkSession.createDataFrame(
+        [
+            (r.source, int(r.source_size), float(r.target), number, math.ceil(r.documents / GROUP))
+            for number, r in enumerate(sources.itertuples())
+        ],
+        f"source {sized.schema['source'].dataType.simpleString()}, source_size long, target double, number long, lots long",
     )
-    rated = sized.join(known, sized.source.eqNullSafe(known.source)).select("key", "size", "source_size", "target", "number")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = rated.withColumn("rate", F.when(F.col("size") > 0, rate).otherwise(0.0))
-    whole = F.floor(F.col("rate") + 1e-9)
-    rated = rated.withColumns({"whole": whole, "share": F.greatest(F.lit(0.0), F.col("rate") - whole)})
-    rated = rated.withColumn("draw", (F.xxhash64("key", "size") / F.lit(float(1 << 64))) + 0.5)
-    columns = ["key", "size", "source_size", "target", "number", "whole", "share", "draw", "lot"]
-    types = "key {}, size long, source_size long, target double, number long, whole long, share double, draw double, lot long"
-    types = types.format(rated.schema["key"].dataType.simpleString())
-    lots = max(1, math.ceil(sources["documents"].max() / GROUP)) if len(sources) else 1
-    open_rows = rated.withColumn("lot", F.pmod(F.xxhash64(F.col("key"), F.lit(5)), F.lit(lots))).select(columns)
-    done = []
+    rated = sized.join(known, sized.source.eqNullSafe(known.source)).drop("source")
+    rate = F.when((F.col("source_size") > 0) & (F.col("size") > 0), F.col("target") / F.col("source_size")).otherwise(0.0)
+    whole = F.floor(rate + 1e-9)
+    left = rated.withColumns({
+        "whole": whole,
+        "share": F.greatest(F.lit(0.0), rate - whole),
+        "draw": F.xxhash64("key", "size") / F.lit(float(1 << 64)) + 0.5,
+        "lot": F.pmod(F.xxhash64("key", F.lit(5)), F.col("lots")),
+    })
+    schema, done = left.schema, []
+    most = max((math.ceil(n / GROUP) for n in sources["documents"]), default=1)
     while True:
-        last = lots == 1
-        out = settled(open_rows.groupBy("number", "lot").applyInPandas(_settling(last), types))
+        out = settled(left.groupBy("number", "lot").applyInPandas(settle, schema))
         fraction = (F.col("share") > 0) & (F.col("share") < 1)
         done.append(out.where(~fraction))
-        if last:
+        if most == 1:
             break
-        lots = math.ceil(lots / GROUP)
-        open_rows = out.where(fraction).withColumn("lot", F.col("lot") % lots)
-    rounded = done[0]
-    for rows in done[1:]:
-        rounded = rounded.unionByName(rows)
+        most = math.ceil(most / GROUP)
+        left = out.where(fraction).withColumn("lots", F.ceil(F.col("lots") / GROUP)).withColumn("lot", F.col("lot") % F.col("lots"))
+    rounded = functools.reduce(DataFrame.unionByName, done)
     copies = (F.col("whole") + F.col("share")).cast("long")
     return rounded.select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
