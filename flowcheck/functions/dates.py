@@ -21,8 +21,10 @@ MONTH_ABBREVIATIONS = tuple(name[:3] for name in MONTH_NAMES)
 
 # Spreadsheet day zero (1899-12-30) as seconds since the Unix epoch.
 EXCEL_EPOCH_SECONDS = -2209161600
+# Serial numbers of 0001-01-01 and of the day after 9999-12-31: text beyond them names no date.
+FIRST_SERIAL, END_SERIAL = -693593, 2958466
 
-_YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _INTEGER_TEXT = r"(?U)^\s*[+-]?[0-9]+\s*$"
 
 
@@ -56,7 +58,7 @@ def parse_month_label(col: Column) -> Column:
     month = _month_index(MONTH_ABBREVIATIONS, F.lower(F.substring(text, 1, 3)))
     yy = F.substring(text, 5, 2).try_cast("int")
     year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-    ok = text.rlike(r"^[A-Za-z]{3}-[0-9]{2}$") & (month > 0)
+    ok = text.rlike(r"^[A-Za-z]{3}-[0-9]{2}\z") & (month > 0)
     return F.when(ok, F.make_date(year, month, F.lit(1)))
 
 
@@ -82,14 +84,14 @@ def serial_day(col: Column) -> Column:
     """Spreadsheet serial day number to a date (1899-12-30 plus floor(n) days)."""
     n = strip_ws(col).try_cast("double")
     days = F.floor(n)
-    ok = is_number_text(col) & (F.abs(n) < F.lit(3.0e6))
+    ok = is_number_text(col) & (n >= FIRST_SERIAL) & (n < END_SERIAL)
     return F.when(ok, F.date_add(F.lit("1899-12-30").cast("date"), days.cast("int")))
 
 
 def serial_timestamp(col: Column) -> Column:
     """Spreadsheet serial number to a UTC timestamp; fractions are the time of day."""
     n = strip_ws(col).try_cast("double")
-    ok = is_number_text(col) & (F.abs(n) < F.lit(3.0e6))
+    ok = is_number_text(col) & (n >= FIRST_SERIAL) & (n < END_SERIAL)
     return F.when(ok, F.timestamp_micros(F.round((n * 86400.0 + F.lit(EXCEL_EPOCH_SECONDS)) * 1.0e6).cast("long")))
 
 
@@ -106,7 +108,7 @@ _DAY_NAME_YEAR = r"[0-9]{1,2}\s+[A-Za-z]+\s+[0-9]{4}"
 REPORT_DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "d MMM yyyy")
 _ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?)?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
 
 

@@ -68,7 +68,6 @@ def upsert_capacity_facts(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
 
 
 
-
 def flow_export_sorted(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Current flow facts in export order with their 1-based position in the written file."""
     facts = upsert_flow_facts(inputs, as_of)
@@ -77,7 +76,7 @@ def flow_export_sorted(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     keyed = keyed.withColumn("_d", F.coalesce(F.col("_d"), F.lit(-(2**31)))).withColumn(
         "_p", F.coalesce(F.col("pipeline_id"), F.lit(""))).withColumn("_pn", F.col("pipeline_id").isNotNull()
     ).withColumn("_kn", F.col("key_point_standard").isNotNull()).withColumn("_k", F.coalesce(F.col("key_point_standard"), F.lit("")))
-    positioned = dense_positions(keyed, ["_d", "_pn", "_p", "_kn", "_k"])
+    positioned = dense_positions(keyed, ["_d", "_pn", "_p"], ["_kn", "_k"])
     return positioned.select(
         F.col("position").cast("bigint").alias("position"), "date", "pipeline_id", "key_point_standard", "product",
         "trade_type_standard", "throughput_m3_d", "throughput_barrels_d",

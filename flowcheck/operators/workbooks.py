@@ -57,7 +57,7 @@ RAIL_COLUMNS = ("year", "month", "volume_m3_per_day", "volume_bbl_per_day", "rai
 RAIL_REQUIRED = ("year", "month", "volume_m3_per_day")
 RAIL_HEADER_ROW = 8
 RAIL_FIRST_COL, RAIL_LAST_COL = 2, 7
-LABEL_PATTERN = r"(?i)(numbers\s+)?last\s+updated|data\s+current\s+as\s+of"
+LABEL_PATTERN = r"(?iU)(numbers\s+)?last\s+updated|data\s+current\s+as\s+of"
 DATE_LIKE_PATTERNS = (
     r"(?i)[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}",
     r"(?i)[A-Za-z]+\s+[0-9]{1,2}(?:st|nd|rd|th)?,?\s+[0-9]{4}",
@@ -96,7 +96,7 @@ def rail_header_name(col: Column) -> Column:
     Unicode decomposition has no native Spark function; the Arrow-batched helper
     only ever sees header cells (six per workbook).
     """
-    return F.translate(strip_ws(F.lower(_nfkd()(col))), " ()\n", "__")
+    return F.translate(strip_ws(F.lower(_nfkd()(col))), " \n()", "__")
 
 
 # ---------------------------------------------------------------------------
@@ -418,9 +418,9 @@ def assume_report_date(inputs: Inputs) -> DataFrame:
         "delivery_id",
         day.cast("timestamp").alias("report_date"),
         F.concat(
-            F.lit("ASSUMED: Rail source update date could not be parsed; assuming "),
+            F.lit("ASSUMED: the workbook states no readable update date; taken as "),
             F.date_format(day, "yyyy-MM-dd"),
-            F.lit(", the final calendar day of the latest data month."),
+            F.lit(", where its newest month of data ends"),
         ).alias("report_label"),
     )
 
@@ -603,6 +603,9 @@ def rail_report(inputs: Inputs) -> DataFrame:
     d = workbook_deliveries(inputs, "rail_xlsx")
     headers = rail_header_status(inputs)
     rows = rail_rows_checked(inputs).select("delivery_id", "issues")
+    # Rows of workbooks with a broken header still count as received.
+    unread = rail_sheet_table(inputs).join(headers.where(~F.col("headers_ok")), "delivery_id", "left_semi")
+    rows = rows.unionByName(unread.select("delivery_id", F.array().cast(rows.schema["issues"].dataType).alias("issues")))
     fresh = rail_freshness(inputs)
     b = fresh.withColumn("has_month", F.col("latest_month").isNotNull())
     err = "struct<rule:string,severity:string>"

@@ -2,40 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HISTORY_SCHEMA = "source_name string, raw_filename string, retrieved_at string, total_rows string"
-
-
 def parse_history(lines: DataFrame) -> DataFrame:
     """Typed history rows from a ``(seq, line)`` table, skipping malformed lines.
 
-    A line counts when it is a JSON object whose ``total_rows`` is an integer (or
-    a text of decimal digits) and whose ``source_name`` is present. Blank and
-    truncated lines are skipped silently; extra keys are ignored. Parsing is a
-    row-wise projection, so it scales with the number of lines.
+    A line counts when it is one JSON object whose ``total_rows`` is an integer (or a
+    text of decimal digits) and whose ``source_name`` is text. Blank and truncated
+    lines are skipped silently; extra keys are ignored.
     """
-    obj = F.when(F.col("line").rlike(r"^\s*\{.*\}\s*$"), F.from_json(F.col("line"), HISTORY_SCHEMA, {"mode": "PERMISSIVE"}))
-    parsed = lines.select(F.col("seq").cast("bigint").alias("seq"), obj.alias("j"))
-    total = F.col("j.total_rows")
-    return parsed.where(
-        F.col("j").isNotNull() & F.col("j.source_name").isNotNull() & total.rlike(r"^-?[0-9]+$")
-    ).select(
-        "seq",
-        F.col("j.source_name").alias("source_name"),
-        F.col("j.raw_filename").alias("raw_filename"),
-        F.col("j.retrieved_at").try_cast("timestamp").alias("retrieved_at"),
-        total.try_cast("bigint").alias("total_rows"),
-    ).where(F.col("total_rows").isNotNull())
+    # Inside brackets, anything after the object makes the whole line invalid or a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    parsed = lines.select(F.col("seq").cast("bigint").alias("seq"), whole.alias("v"))
 
+    def typed(name: str):
+        return F.schema_of_variant(F.try_variant_get("v", f"$[0].{name}", "variant"))
 
-def read_history_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON-lines history file as ``(seq, line)``; seq is the line's position.
+    def text(name: str):
+        return F.when(typed(name) == "STRING", F.try_variant_get("v", f"$[0].{name}", "string"))
 
-    ``zipWithIndex`` would need an RDD; the text source keeps file order within a
-    split, and ``monotonically_increasing_id`` preserves that order across splits.
-    """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line")
+    digits = text("total_rows")
+    total = F.when(typed("total_rows") == "BIGINT", F.try_variant_get("v", "$[0].total_rows", "bigint")).when(
+        digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint")
     )
+    return parsed.where(F.try_variant_get("v", "$[1]", "variant").isNull()).select(
+        "seq",
+        text("source_name").alias("source_name"),
+        text("raw_filename").alias("raw_filename"),
+        text("retrieved_at").try_cast("timestamp").alias("retrieved_at"),
+        total.alias("total_rows"),
+    ).where(F.col("source_name").isNotNull() & F.col("total_rows").isNotNull())

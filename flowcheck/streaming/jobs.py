@@ -48,12 +48,12 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 
 def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    landed = spark.read.parquet(path)
+    if any(not file.endswith(f"/{name}.parquet") for file in landed.inputFiles()):
+        return spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", max_files).parquet(path)
     # A table landed as one file: watch its folder for files of that name.
     return (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+        spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", max_files)
         .option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     )
 
@@ -135,9 +135,9 @@ def _delivery_scoped(spark: SparkSession, base_dir: str, run_dir: str, compute,
             pipeline_sources=static.pipeline_sources,
             count_history=static.count_history,
         )
-        out = compute(inputs)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.write.mode("overwrite").partitionBy("delivery_id").parquet(result)
+        # A delivery without any result left gets a row of NULLs, which replaces its earlier results.
+        out = touched.join(compute(inputs), "delivery_id", "left")
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(result)
 
     query = (
         lines.writeStream.foreachBatch(write)
@@ -180,7 +180,8 @@ def stream_monthly_flow_totals(spark: SparkSession, base_dir: str, run_dir: str
         return monthly_flow_totals(publish.flow_rows(publish.typed_accepted(inputs, as_of)))
 
     result = _delivery_scoped(spark, base_dir, run_dir, totals, "totals")
-    return spark.read.parquet(result).select("delivery_id", "pipeline_id", "date", "total_m3_d", "flow_rows")
+    totals_now = spark.read.parquet(result).where(F.col("flow_rows").isNotNull())
+    return totals_now.select("delivery_id", "pipeline_id", "date", "total_m3_d", "flow_rows")
 
 
 def monthly_flow_totals(flow: DataFrame) -> DataFrame:

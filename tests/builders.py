@@ -23,16 +23,16 @@ CELLS_SCHEMA = "delivery_id bigint, sheet string, row int, col int, value string
 HISTORY_SCHEMA = "seq bigint, line string"
 LEDGER_SCHEMA = "seq bigint, source_name string, raw_filename string, date_retrieved_utc string, run_id string, run_type string"
 
-BOUNDARY = "International boundary at or near Haskett, Manitoba"
+BOUNDARY = "Border crossing near Tilverton"
 
 # Three made-up feeds, one per style.
 FEEDS = [
-    ("enb", "Enbridge Pipelines Inc.", "Enbridge Canadian Mainline system", "mainline", "enbridge_mainline",
-     None, None, None, "ex-Gretna", False),
-    ("key", "South Bow GP (Canada) Ltd.", "Keystone pipeline", "border", "keystone",
-     [BOUNDARY], BOUNDARY, "haskett_border", None, True),
-    ("tm", "Trans Mountain Pipeline ULC", "Trans Mountain pipeline", "system", "trans_mountain",
-     ["Burnaby", "Sumas", "Westridge", "system"], None, None, None, True),
+    ("enb", "Halvorsen Lines Ltd.", "Halvorsen trunk line", "mainline", "halvorsen_trunk",
+     None, None, None, "ex-Dunmarrow", False),
+    ("key", "Merrow Pipe Partners", "Merrow crossing line", "border", "merrow_crossing",
+     [BOUNDARY], BOUNDARY, "tilverton_border", None, True),
+    ("tm", "Ostrin Ridge Carriers", "Ostrin ridge line", "system", "ostrin_ridge",
+     ["Port Aldis", "Fennick", "Gull Quay", "system"], None, None, None, True),
 ]
 
 
@@ -56,16 +56,14 @@ def raw_row(delivery_id: int, line: int, **cells: str | None) -> tuple:
     return (delivery_id, line, *[cells.get(c, "") for c in CELL_COLUMNS])
 
 
-def valid_enbridge_cells(**overrides: str | None) -> dict:
-    cells = dict(
-        date="2026-08-01", month="8", year="2026", company="Enbridge Pipelines Inc.",
-        pipeline="Enbridge Canadian Mainline system", key_point="Into-Sarnia", latitude="42.953", longitude="-82.372",
-        direction_of_flow="east", trade_type="import", product="foreign light", throughput="3.8",
-        committed_volumes=None, uncommitted_volumes=None, nameplate_capacity="123.1", available_capacity="118.5",
-        reason_for_variance="",
-    )
-    cells.update(overrides)
-    return cells
+def sound_cells(**overrides: str | None) -> dict:
+    """One line of the trunk-line feed that breaks no rule; keyword arguments replace cells."""
+    month = {"date": "2026-08-01", "year": "2026", "month": "8"}
+    place = {"company": FEEDS[0][1], "pipeline": FEEDS[0][2], "key_point": "ex-Dunmarrow", "latitude": "51.2", "longitude": "-104.75"}
+    oil = {"product": "domestic heavy", "direction_of_flow": "south", "trade_type": "export"}
+    measures = {"throughput": "61.25", "nameplate_capacity": "90", "available_capacity": "84.5"}
+    absent = {"committed_volumes": None, "uncommitted_volumes": None}
+    return month | place | oil | measures | absent | {"reason_for_variance": ""} | overrides
 
 
 def make_inputs(

@@ -3,7 +3,7 @@
 import pytest
 
 from flowcheck.operators import throughput as tp
-from tests.builders import delivery, make_inputs, raw_row, valid_enbridge_cells
+from tests.builders import FEEDS, delivery, make_inputs, raw_row, sound_cells
 
 
 def run(spark, rows, split=False, **delivery_kw):
@@ -13,33 +13,23 @@ def run(spark, rows, split=False, **delivery_kw):
     return summary, rules, inputs
 
 
-def test_valid_row_passes(spark):
-    s, rules, _ = run(spark, [valid_enbridge_cells()])
-    assert (s.total_rows, s.passed_rows, s.rejected_rows, s.fatal) == (1, 1, 0, False)
-    assert rules == []
-
-
-def test_unknown_product_rejects_the_row_only(spark):
-    s, rules, _ = run(spark, [valid_enbridge_cells(product="unapproved product")])
-    assert (s.passed_rows, s.rejected_rows, s.fatal) == (0, 1, False)
-    assert rules == [(2, "product", 1)]
+NO_MEASURES = dict.fromkeys(
+    ["product", "latitude", "longitude", "direction_of_flow", "trade_type", "throughput", "nameplate_capacity", "available_capacity"], ""
+)
 
 
-def test_helper_row_skips_measure_checks(spark):
-    blank = dict(key_point="system", product="", latitude="", longitude="", direction_of_flow="", trade_type="",
-                 throughput="", nameplate_capacity="", available_capacity="")
-    s, rules, inputs = run(spark, [valid_enbridge_cells(**blank)])
-    assert (s.passed_rows, s.rejected_rows) == (1, 0)
-    assert [r.is_helper for r in tp.classify_helper_rows(inputs).collect()] == [True]
-
-
-def test_duplicates_reject_every_copy(spark):
-    # The second copy has a line break after the pipeline name; normalised keys collide.
-    rows = [valid_enbridge_cells(), valid_enbridge_cells(pipeline="Enbridge Canadian Mainline system\r\n")]
-    s, rules, inputs = run(spark, rows)
-    assert (s.passed_rows, s.rejected_rows) == (0, 2)
-    assert rules == [(2, "duplicate_key", 1), (3, "duplicate_key", 1)]
-    assert sorted((r.line_number, r.group_size) for r in tp.duplicate_key_rows(inputs).collect()) == [(2, 2), (3, 2)]
+@pytest.mark.parametrize("lines,broken", [
+    pytest.param([{}, {"product": "domestic light"}], [], id="two products of one month"),
+    pytest.param([{"product": "Domestic Heavy"}], [(2, "product")], id="allowed texts are case-sensitive"),
+    pytest.param([{"key_point": "system", **NO_MEASURES}, {}], [], id="a summary line needs no measures"),
+    pytest.param([{"product": "domestic light"}, {}, {"pipeline": FEEDS[0][2] + "\n"}], [(3, "duplicate_key"), (4, "duplicate_key")],
+                 id="keys equal after white-space normalisation reject every copy"),
+])
+def test_lines_of_one_file(spark, lines, broken):
+    summary, rules, inputs = run(spark, [sound_cells(**cells) for cells in lines])
+    assert [(line, rule) for line, rule, _ in rules] == broken
+    assert (summary.total_rows, summary.rejected_rows, summary.fatal) == (len(lines), len(broken), False)
+    assert [r.is_helper for r in tp.classify_helper_rows(inputs).orderBy("line_number").collect()] == [c.get("key_point") == "system" for c in lines]
 
 
 @pytest.mark.parametrize("cells,expected", [
@@ -51,38 +41,40 @@ def test_duplicates_reject_every_copy(spark):
     (dict(month="x"), ["month_year_type"]),
     (dict(month=" +8 "), []),
     (dict(month="13"), ["month_year_range"]),
+    (dict(date="2026-08-01\n"), ["date_format"]),
+    (dict(date="0000-08-01", year="0"), ["date_format"]),
     (dict(month="7"), ["month_year_match"]),
     (dict(month=None), ["month_year_type"]),
 ])
 def test_date_rules(spark, cells, expected):
-    _, rules, _ = run(spark, [valid_enbridge_cells(**cells)])
+    _, rules, _ = run(spark, [sound_cells(**cells)])
     assert [r[1] for r in rules] == expected
 
 
 @pytest.mark.parametrize("value", ["NaN", "inf", "-1", "1d", "n/a", "1,204.5", ""])
 def test_bad_throughput(spark, value):
-    _, rules, _ = run(spark, [valid_enbridge_cells(throughput=value)])
+    _, rules, _ = run(spark, [sound_cells(throughput=value)])
     assert [r[1] for r in rules] == ["throughput"]
 
 
 def test_padded_number_is_fine(spark):
-    _, rules, _ = run(spark, [valid_enbridge_cells(throughput=" 12.0 ")])
+    _, rules, _ = run(spark, [sound_cells(throughput=" 12.0 ")])
     assert rules == []
 
 
 def test_both_capacities_zero_count_twice(spark):
-    s, rules, _ = run(spark, [valid_enbridge_cells(nameplate_capacity="0", available_capacity="0")])
+    s, rules, _ = run(spark, [sound_cells(nameplate_capacity="0", available_capacity="0")])
     assert rules == [(2, "capacity_metric", 2)]
     assert s.rejected_rows == 1
 
 
 def test_whitespace_reason(spark):
-    _, rules, _ = run(spark, [valid_enbridge_cells(reason_for_variance=" ")])
+    _, rules, _ = run(spark, [sound_cells(reason_for_variance=" ")])
     assert [r[1] for r in rules] == ["reason_for_variance"]
 
 
 def test_longitude_and_latitude(spark):
-    _, rules, _ = run(spark, [valid_enbridge_cells(longitude="82.372", latitude="")])
+    _, rules, _ = run(spark, [sound_cells(longitude="82.372", latitude="")])
     assert [r[1] for r in rules] == ["latitude", "longitude"]
 
 
@@ -100,7 +92,7 @@ def test_structural_rules(spark):
         delivery(2, "enb", False, header=None),
         delivery(3, "enb", False, header=header),
     ]
-    raw = [raw_row(3, 2, **valid_enbridge_cells())]
+    raw = [raw_row(3, 2, **sound_cells())]
     inputs = make_inputs(spark, deliveries, raw)
     got = {(r.delivery_id, r.rule): r.detail for r in tp.check_batch_structure(inputs).collect()}
     assert got[(1, "file_missing")] is None
@@ -111,7 +103,7 @@ def test_structural_rules(spark):
 
 
 def test_accepted_and_quarantined_partition_the_rows(spark):
-    rows = [valid_enbridge_cells(), valid_enbridge_cells(product="nope", date="2026-07-01", month="7")]
+    rows = [sound_cells(), sound_cells(product="nope", date="2026-07-01", month="7")]
     _, _, inputs = run(spark, rows)
     acc = {r.line_number for r in tp.accepted_throughput_rows(inputs).collect()}
     rej = {r.line_number: r.rules for r in tp.quarantine_rows(inputs).collect()}
@@ -127,7 +119,7 @@ def test_row_count_drift_uses_prior_history_only(spark):
         (3, '{"source_name": "enb", "retrieved_at": "2026-10-01T00:00:00+00:00", "total_rows": 100}'),
         (4, '{"source_name": "enb", "total_rows": '),  # made-up truncated line
     ]
-    raw = [raw_row(1, 2, **valid_enbridge_cells())]
+    raw = [raw_row(1, 2, **sound_cells())]
     inputs = make_inputs(spark, [delivery(1, "enb", False, when=dt.datetime(2026, 9, 1))], raw, history=history)
     r = tp.row_count_drift(inputs).collect()[0]
     # seq 2 is the greatest seq among earlier records, though it is older than seq 1.

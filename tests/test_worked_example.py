@@ -12,8 +12,8 @@ D = dict(latitude="49.0", longitude="-97.0", direction_of_flow="east", trade_typ
 
 
 def enb(line, kp, product, thr, avail="", reason="", **kw):
-    cells = dict(date="2025-01-01", month="1", year="2025", company="Enbridge Pipelines Inc.",
-                 pipeline="Enbridge Canadian Mainline system", key_point=kp, product=product, throughput=thr,
+    cells = dict(date="2025-01-01", month="1", year="2025", company="Halvorsen Lines Ltd.",
+                 pipeline="Halvorsen trunk line", key_point=kp, product=product, throughput=thr,
                  committed_volumes=None, uncommitted_volumes=None, nameplate_capacity="", available_capacity=avail,
                  reason_for_variance=reason, **D)
     cells.update(kw)
@@ -21,15 +21,15 @@ def enb(line, kp, product, thr, avail="", reason="", **kw):
 
 
 def key(line, month, product, thr, committed="", uncommitted="", avail="", reason=""):
-    return raw_row(2, line, date=f"2025-0{month}-01", month=str(month), year="2025", company="South Bow GP (Canada) Ltd.",
-                   pipeline="Keystone pipeline", key_point=BOUNDARY, product=product, throughput=thr,
+    return raw_row(2, line, date=f"2025-0{month}-01", month=str(month), year="2025", company="Merrow Pipe Partners",
+                   pipeline="Merrow crossing line", key_point=BOUNDARY, product=product, throughput=thr,
                    committed_volumes=committed, uncommitted_volumes=uncommitted, nameplate_capacity="",
                    available_capacity=avail, reason_for_variance=reason, **D)
 
 
 def tm(line, month, kp, product, thr, committed="", uncommitted="", avail=""):
-    return raw_row(3, line, date=f"2025-0{month}-01", month=str(month), year="2025", company="Trans Mountain Pipeline ULC",
-                   pipeline="Trans Mountain pipeline", key_point=kp, product=product, throughput=thr,
+    return raw_row(3, line, date=f"2025-0{month}-01", month=str(month), year="2025", company="Ostrin Ridge Carriers",
+                   pipeline="Ostrin ridge line", key_point=kp, product=product, throughput=thr,
                    committed_volumes=committed, uncommitted_volumes=uncommitted, nameplate_capacity="",
                    available_capacity=avail, reason_for_variance="", **D)
 
@@ -40,24 +40,24 @@ BLANK = dict(latitude="", longitude="", direction_of_flow="", trade_type="")
 @pytest.fixture(scope="module")
 def example(spark):
     raw = [
-        enb(2, "ex-Gretna", "domestic heavy", "300", "500", "A"),
-        enb(3, "ex-Gretna", "domestic light", "100", "450"),
-        enb(4, "Into-Sarnia", "foreign light", "4"),
+        enb(2, "ex-Dunmarrow", "domestic heavy", "300", "500", "A"),
+        enb(3, "ex-Dunmarrow", "domestic light", "100", "450"),
+        enb(4, "Into-Quillport", "foreign light", "4"),
         enb(5, "system", "", "", **BLANK),
         key(2, 1, "domestic heavy", "60", committed="1", avail="100", reason="Outage ;Maintenance"),
         key(3, 1, "domestic light", "20", avail="100"),
-        raw_row(2, 4, date="2025-01-01", month="1", year="2025", company="South Bow GP (Canada) Ltd.",
-                pipeline="Keystone pipeline", key_point=BOUNDARY, product="total", throughput="",
+        raw_row(2, 4, date="2025-01-01", month="1", year="2025", company="Merrow Pipe Partners",
+                pipeline="Merrow crossing line", key_point=BOUNDARY, product="total", throughput="",
                 committed_volumes="70", uncommitted_volumes="10", nameplate_capacity="", available_capacity="",
                 reason_for_variance="", **BLANK),
         key(5, 2, "domestic heavy", "50", committed="5", avail="100"),
-        tm(2, 1, "Burnaby", "domestic light / ngl", "10"),
-        tm(3, 1, "Westridge", "domestic heavy", "80"),
-        raw_row(3, 4, date="2025-01-01", month="1", year="2025", company="Trans Mountain Pipeline ULC",
-                pipeline="Trans Mountain pipeline", key_point="system", product="", throughput="",
+        tm(2, 1, "Port Aldis", "domestic light / ngl", "10"),
+        tm(3, 1, "Gull Quay", "domestic heavy", "80"),
+        raw_row(3, 4, date="2025-01-01", month="1", year="2025", company="Ostrin Ridge Carriers",
+                pipeline="Ostrin ridge line", key_point="system", product="", throughput="",
                 committed_volumes="80", uncommitted_volumes="10", nameplate_capacity="", available_capacity="120",
                 reason_for_variance="", **BLANK),
-        tm(5, 2, "Sumas", "domestic light", "30"),
+        tm(5, 2, "Fennick", "domestic light", "30"),
     ]
     deliveries = [delivery(1, "enb", False), delivery(2, "key", True), delivery(3, "tm", True)]
     return make_inputs(spark, deliveries, raw)
@@ -75,41 +75,41 @@ def test_flow_has_three_rows_per_source(example):
     per = {}
     for r in flow:
         per[r.pipeline_id] = per.get(r.pipeline_id, 0) + 1
-    assert per == {"enbridge_mainline": 3, "keystone": 3, "trans_mountain": 3}
-    products = {r.product for r in flow if r.pipeline_id == "trans_mountain"}
+    assert per == {"halvorsen_trunk": 3, "merrow_crossing": 3, "ostrin_ridge": 3}
+    products = {r.product for r in flow if r.pipeline_id == "ostrin_ridge"}
     assert "domestic_light_ngl" in products
-    assert {r.key_point_standard for r in flow if r.pipeline_id == "keystone"} == {"haskett_border"}
+    assert {r.key_point_standard for r in flow if r.pipeline_id == "merrow_crossing"} == {"tilverton_border"}
 
 
 def test_capacity_rows(example):
     rows = publish.capacity_table(example).collect()
     got = {(r.date, r.pipeline_id): r for r in rows}
     assert set(got) == {
-        (dt.date(2025, 2, 1), "keystone"),
-        (dt.date(2025, 1, 1), "enbridge_mainline"),
-        (dt.date(2025, 1, 1), "keystone"),
-        (dt.date(2025, 1, 1), "trans_mountain"),
+        (dt.date(2025, 2, 1), "merrow_crossing"),
+        (dt.date(2025, 1, 1), "halvorsen_trunk"),
+        (dt.date(2025, 1, 1), "merrow_crossing"),
+        (dt.date(2025, 1, 1), "ostrin_ridge"),
     }
-    feb = got[(dt.date(2025, 2, 1), "keystone")]
-    assert (feb.capacity_basis_standard, feb.capacity_scope) == ("haskett_border", "key_point")
+    feb = got[(dt.date(2025, 2, 1), "merrow_crossing")]
+    assert (feb.capacity_basis_standard, feb.capacity_scope) == ("tilverton_border", "key_point")
     assert feb.total_throughput_m3_d == pytest.approx(50000)
     assert feb.committed_volume_m3_d is None and feb.uncommitted_volume_m3_d is None
     assert feb.reported_available_capacity_utilization == pytest.approx(0.5)
 
-    enb_jan = got[(dt.date(2025, 1, 1), "enbridge_mainline")]
-    assert enb_jan.capacity_basis_standard == "ex-gretna"
+    enb_jan = got[(dt.date(2025, 1, 1), "halvorsen_trunk")]
+    assert enb_jan.capacity_basis_standard == "ex-dunmarrow"
     assert enb_jan.total_throughput_m3_d == pytest.approx(400000)
     assert enb_jan.available_capacity_m3_d == pytest.approx(500000)  # first row by line, not 450
     assert enb_jan.committed_volume_m3_d is None
     assert enb_jan.reported_available_capacity_utilization == pytest.approx(0.8)
 
-    key_jan = got[(dt.date(2025, 1, 1), "keystone")]
+    key_jan = got[(dt.date(2025, 1, 1), "merrow_crossing")]
     assert key_jan.total_throughput_m3_d == pytest.approx(80000)
     assert key_jan.committed_volume_m3_d == pytest.approx(70000)
     assert key_jan.uncommitted_volume_m3_d == pytest.approx(10000)
     assert key_jan.reason_for_variance == "OUTAGE, MAINTENANCE"
 
-    tm_jan = got[(dt.date(2025, 1, 1), "trans_mountain")]
+    tm_jan = got[(dt.date(2025, 1, 1), "ostrin_ridge")]
     assert (tm_jan.capacity_basis_standard, tm_jan.capacity_scope) == ("system", "system")
     assert tm_jan.total_throughput_m3_d == pytest.approx(90000)
     assert tm_jan.committed_volume_m3_d == pytest.approx(80000)
