@@ -714,3 +714,32 @@ def parse_report_dates(inputs: Inputs) -> DataFrame:
     ).unionByName(a2.select(
         F.col("value").alias("text"), F.lit("production").alias("option_set"), parse_report_date(F.col("value"), "production").alias("parsed")
     ))
+
+
+def _split(table: DataFrame, checked: DataFrame, report: DataFrame) -> DataFrame:
+    """Outcome of each counted row, with its non-empty cells by column name."""
+    names = [c for c in table.columns if c not in ("delivery_id", "sheet_row")]
+    entries = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("cell")) for n in names])
+    cells = F.map_from_entries(F.filter(entries, lambda e: e["cell"].isNotNull())).alias("cells")
+    errors = F.filter("issues", lambda i: i["severity"] == "error")
+    rules = F.array_sort(F.array_distinct(F.transform(errors, lambda i: i["rule"])))
+    outcome = F.when(F.size("rules") > 0, "quarantined").when(F.col("fatal"), "withheld").otherwise("accepted")
+    return (
+        table.select("delivery_id", "sheet_row", cells)
+        .join(checked.select("delivery_id", "sheet_row", rules.alias("rules")), ["delivery_id", "sheet_row"])
+        .join(report.select("delivery_id", "fatal"), "delivery_id")
+        .select("delivery_id", "sheet_row", outcome.alias("outcome"), "rules", "cells")
+    )
+
+
+def split_workbook_rows(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Every counted production and rail row as accepted, quarantined or withheld (sound, but of a fatal workbook).
+
+    A rail row's year is the one carried down to it, so later steps never need a quarantined row.
+    """
+    ok = production_headers(inputs).where("headers_ok").select("delivery_id")
+    production = _split(
+        production_sheet_table(inputs).join(ok, "delivery_id", "left_semi"), production_rows_checked(inputs, as_of), production_report(inputs, as_of)
+    )
+    rail_table = forward_fill_year(inputs).withColumn("year", F.col("year_filled")).drop("year_filled")
+    return production.unionByName(_split(rail_table, rail_rows_checked(inputs), rail_report(inputs)))

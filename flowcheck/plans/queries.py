@@ -273,6 +273,11 @@ def validate_rail(spark: SparkSession, base_dir: str) -> DataFrame:
     return wb.validate_rail(Inputs(spark, base_dir))
 
 
+def split_workbook_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted, quarantined and withheld rows of production and rail workbooks, with the rules they broke."""
+    return wb.split_workbook_rows(Inputs(spark, base_dir))
+
+
 def unpivot_production(spark: SparkSession, base_dir: str) -> DataFrame:
     """Western production columns as month and oil-type rows."""
     return wb.unpivot_production(Inputs(spark, base_dir))
