@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.texts import PUNCTUATION, Texts, map_texts, mix
+from flowcheck.llm.texts import PUNCTUATION, Texts, map_texts, mix, word_runs
 
 CHANGED = 0.2  # share of an item's words that may be edited
 LEAST_WORDS = 5
@@ -72,16 +72,6 @@ def embed(sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _runs(words: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` words."""
-    if len(words) < size:
-        return np.zeros(0, dtype=np.uint64)
-    total = np.full(len(words) - size + 1, size, dtype=np.uint64)
-    for i in range(size):
-        total = total * np.uint64(0x100000001B3) + words[i : len(words) - size + 1 + i]
-    return mix(total)
-
-
 @dataclass
 class ItemIndex:
     """Benchmark items as word hashes, the runs that place windows, and the keys of their walks."""
@@ -103,7 +93,7 @@ class ItemIndex:
         for i, own in enumerate(words):
             edits = int(CHANGED * len(own))
             size = min(LONGEST_RUN, math.ceil((len(own) - edits) / (edits + 1)))
-            runs.setdefault(size, []).append((_runs(own, size), i))
+            runs.setdefault(size, []).append((word_runs(own, size), i))
         tables = {}
         for size, found in runs.items():
             hashes = np.concatenate([h for h, _ in found])
@@ -120,7 +110,7 @@ class ItemIndex:
         found = [np.zeros((0, 3), dtype=np.int64)]
         sizes = np.array([len(w) for w in self.words], dtype=np.int64)
         for size, (hashes, item, place) in self.runs.items():
-            runs = _runs(words, size)
+            runs = word_runs(words, size)
             low = np.searchsorted(hashes, runs)
             hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == runs)
             low, many = low[hit], np.searchsorted(hashes, runs[hit], "right") - low[hit]

@@ -42,7 +42,7 @@ class LanguageModel:
 def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket of every n-gram of each size, first character of each document, and which have letters."""
     codes = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
-    first = texts._characters[texts.offsets]
+    first = texts.character_counts[texts.offsets]
     plain = np.where(codes < len(_LOWER), codes, 0)
     letter = _LETTER[plain]
     for i in np.flatnonzero(codes >= len(_LOWER)):

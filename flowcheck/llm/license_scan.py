@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.decontaminate import _runs
-from flowcheck.llm.texts import PUNCTUATION, Texts, map_texts
+from flowcheck.llm.texts import PUNCTUATION, Texts, map_texts, word_runs
 
 RUN, NEIGHBOURS = 3, 3  # words in a fingerprint, and fingerprints of which one is kept
 BAND = 8  # words by which a notice may drift from the template
@@ -87,7 +86,7 @@ class TemplateIndex:
         starts, ends, first = texts.words(PUNCTUATION)
         hashes = texts.hashes(starts, ends)
         words = [hashes[a:b] for a, b in zip(first, first[1:])]
-        runs = [_runs(w, RUN) for w in words]
+        runs = [word_runs(w, RUN) for w in words]
         kept = [winnow(r) for r in runs]
         flat = np.concatenate([r[k] for r, k in zip(runs, kept)])
         order = np.argsort(flat, kind="stable")
@@ -96,7 +95,7 @@ class TemplateIndex:
 
     def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, float, int, int]]:
         """(document, template, coverage, first word, end) of every notice."""
-        runs = _runs(words, RUN)
+        runs = word_runs(words, RUN)
         low = np.searchsorted(self.hashes, runs)
         hits = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == runs)
         places = set()

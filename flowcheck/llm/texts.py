@@ -86,14 +86,14 @@ class Texts:
         return mix((self._sums[ends] - self._sums[starts]) * inverse[starts])
 
     @cached_property
-    def _characters(self) -> np.ndarray:
+    def character_counts(self) -> np.ndarray:
         counts = np.zeros(len(self.data) + 1, dtype=np.int64)
         np.cumsum((self.data & 0xC0) != 0x80, out=counts[1:])
         return counts
 
     def characters(self, document: np.ndarray, position: np.ndarray) -> np.ndarray:
         """Byte positions as code-point offsets within their documents."""
-        return self._characters[position] - self._characters[self.offsets[document]]
+        return self.character_counts[position] - self.character_counts[self.offsets[document]]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -102,6 +102,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def word_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
+    if len(words) < size:
+        return np.zeros(0, dtype=np.uint64)
+    total = np.full(len(words) - size + 1, size, dtype=np.uint64)
+    for i in range(size):
+        total = total * np.uint64(0x100000001B3) + words[i : len(words) - size + 1 + i]
+    return mix(total)
+
+
 def sum_by_document(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum rows of ``values`` per document; ``first`` has each document's first row, and the end."""
     out = np.zeros((len(first) - 1, *values.shape[1:]), dtype=np.float64)
