@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flowcheck.functions.dates import integer_value, is_integer_text, ymd_date
 from flowcheck.functions.numbers import parse_decimal
-from flowcheck.functions.text import is_blank, normalized
+from flowcheck.functions.text import normalized
 from flowcheck.session import AS_OF, reuse
 from flowcheck.sources.history import parse_history
 from flowcheck.sources.tables import Inputs, memoized
