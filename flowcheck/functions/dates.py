@@ -117,11 +117,11 @@ def _first_match(text: Column, pattern: str) -> Column:
     return F.when(found != "", found)
 
 
-def _parse_candidate(candidate: Column) -> list[Column]:
+def _parse_candidate(candidate: Column) -> Column:
     iso_text = F.regexp_replace(candidate, "Z$", "+00:00")
     iso = F.when(candidate.rlike(_ISO_DATETIME), iso_text.try_cast("timestamp"))
     spaced = F.regexp_replace(candidate, r"\s+", " ")
-    return [iso] + [F.try_to_timestamp(spaced, F.lit(fmt)) for fmt in REPORT_DATE_FORMATS]
+    return F.coalesce(iso, *[F.try_to_timestamp(spaced, F.lit(fmt)) for fmt in REPORT_DATE_FORMATS])
 
 
 def parse_report_date(col: Column, option_set: str = "rail") -> Column:
@@ -135,12 +135,9 @@ def parse_report_date(col: Column, option_set: str = "rail") -> Column:
     candidates = [text, _first_match(text, _ISO_DATE), _first_match(text, _NAME_DAY_YEAR)]
     if option_set == "rail":
         candidates.append(_first_match(text, _DAY_NAME_YEAR))
-    attempts: list[Column] = []
-    if option_set == "production":
-        attempts.append(serial_timestamp(text))
-    for candidate in candidates:
-        attempts.extend(_parse_candidate(candidate))
-    return F.coalesce(*attempts)
+    # One lambda for all candidates: written out for each, the expression outgrows what Spark compiles.
+    parsed = F.get(F.array_compact(F.transform(F.array(*candidates), _parse_candidate)), F.lit(0))
+    return F.coalesce(serial_timestamp(text), parsed) if option_set == "production" else parsed
 
 
 def months_between_starts(later: Column, earlier: Column) -> Column:

@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from flowcheck.operators import publish
 from flowcheck.operators.lineage import dense_positions
 from flowcheck.session import AS_OF
+from flowcheck.sources.commits import commit, current
 from flowcheck.sources.tables import Inputs
 
 FLOW_KEY = ("pipeline_id", "date", "key_point_standard", "product", "trade_type_standard")
 FLOW_FACT_COLUMNS = FLOW_KEY + ("throughput_m3_d", "throughput_barrels_d", "delivery_id")
+FLOW_ORDER = ("retrieved_at", "delivery_id", "line_number")
+EXPORT_COLUMNS = (
+    "date", "pipeline_id", "key_point_standard", "product", "trade_type_standard", "throughput_m3_d", "throughput_barrels_d",
+)
 CAPACITY_KEY = ("pipeline_id", "date", "capacity_basis_standard")
 CAPACITY_FACT_COLUMNS = CAPACITY_KEY + (
     "capacity_scope", "total_throughput_m3_d", "committed_volume_m3_d", "uncommitted_volume_m3_d",
     "available_capacity_m3_d", "reported_available_capacity_utilization", "delivery_id",
 )
+CAPACITY_ORDER = ("retrieved_at", "delivery_id", "capacity_basis_original")
 
 
 def merge_latest(rows: DataFrame, key: tuple[str, ...], values: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
@@ -42,21 +48,47 @@ def merge_latest(rows: DataFrame, key: tuple[str, ...], values: tuple[str, ...],
 def flow_fact_rows(flow: DataFrame) -> DataFrame:
     """Flow rows (with retrieved_at and line_number) merged to one row per natural key."""
     values = ("throughput_m3_d", "throughput_barrels_d", "delivery_id")
-    return merge_latest(flow, FLOW_KEY, values, ("retrieved_at", "delivery_id", "line_number")).select(*FLOW_FACT_COLUMNS)
+    return merge_latest(flow, FLOW_KEY, values, FLOW_ORDER).select(*FLOW_FACT_COLUMNS)
 
 
 def capacity_fact_rows(capacity: DataFrame) -> DataFrame:
     values = CAPACITY_FACT_COLUMNS[3:]
     return merge_latest(
-        capacity.withColumnRenamed("capacity_basis_original", "basis_original"),
-        CAPACITY_KEY, values, ("retrieved_at", "delivery_id", "basis_original"),
+        capacity, CAPACITY_KEY, values, CAPACITY_ORDER,
     ).select(*CAPACITY_FACT_COLUMNS)
 
 
-def merge_into(existing: DataFrame, incoming: DataFrame, key: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
-    """Merge incoming fact rows into an existing fact table; both carry the ordering columns."""
-    values = tuple(c for c in incoming.columns if c not in key)
-    return merge_latest(existing.unionByName(incoming), key, values, order)
+def merge_into(incoming: DataFrame, table: str, key: tuple[str, ...], order: tuple[str, ...]) -> None:
+    """Merge rows into the table at ``table`` by key; both carry the ordering columns.
+
+    The merged table appears as a whole. Merging the same rows again changes nothing.
+    """
+    existing = current(incoming.sparkSession, table)
+    rows = incoming if existing is None else existing.unionByName(incoming)
+    commit(merge_latest(rows, key, tuple(c for c in incoming.columns if c not in key), order), table)
+
+
+def merge_flow(flow: DataFrame, table: str) -> None:
+    """Merge flow rows of any deliveries into a table of current flow facts."""
+    merge_into(flow.select(*FLOW_FACT_COLUMNS, "retrieved_at", "line_number"), table, FLOW_KEY, FLOW_ORDER)
+
+
+def merge_capacity(capacity: DataFrame, table: str) -> None:
+    """Merge capacity rows of any deliveries into a table of current capacity facts."""
+    merge_into(capacity.select(*CAPACITY_FACT_COLUMNS, "retrieved_at", "capacity_basis_original"), table, CAPACITY_KEY, CAPACITY_ORDER)
+
+
+def export_flow(facts: DataFrame, table: str) -> None:
+    """Write current flow facts as CSV: newest month first, then by pipeline and key point, NULLs first.
+
+    The part files, each with a header row, follow one another in that order. Text keeps its outer
+    spaces and NULL is an empty field. The new export replaces the one before as a whole.
+    """
+    order = [F.col("date").desc_nulls_first(), F.col("pipeline_id").asc_nulls_first(), F.col("key_point_standard").asc_nulls_first()]
+    commit(
+        facts.select(*EXPORT_COLUMNS).orderBy(*order), table, form="csv",
+        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+    )
 
 
 def upsert_flow_facts(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -67,7 +99,6 @@ def upsert_capacity_facts(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     return capacity_fact_rows(publish.capacity_rows(publish.typed_accepted(inputs, as_of)))
 
 
-
 def flow_export_sorted(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Current flow facts in export order with their 1-based position in the written file."""
     facts = upsert_flow_facts(inputs, as_of)
@@ -78,8 +109,7 @@ def flow_export_sorted(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     ).withColumn("_kn", F.col("key_point_standard").isNotNull()).withColumn("_k", F.coalesce(F.col("key_point_standard"), F.lit("")))
     positioned = dense_positions(keyed, ["_d", "_pn", "_p"], ["_kn", "_k"])
     return positioned.select(
-        F.col("position").cast("bigint").alias("position"), "date", "pipeline_id", "key_point_standard", "product",
-        "trade_type_standard", "throughput_m3_d", "throughput_barrels_d",
+        F.col("position").cast("bigint").alias("position"), *EXPORT_COLUMNS
     )
 
 

@@ -399,9 +399,7 @@ def find_update_label(inputs: Inputs) -> DataFrame:
     first = deciding.groupBy("delivery_id").agg(
         F.min_by(F.struct("label", "neighbour", "date_like"), F.struct("row", "col")).alias("f")
     )
-    parsed = F.when(F.col("f.date_like"), parse_report_date(F.col("f.label"), "rail")).otherwise(
-        parse_report_date(F.col("f.neighbour"), "rail")
-    )
+    parsed = parse_report_date(F.when(F.col("f.date_like"), F.col("f.label")).otherwise(F.col("f.neighbour")), "rail")
     ids = workbook_deliveries(inputs, "rail_xlsx").select("delivery_id")
     return ids.join(first, "delivery_id", "left").select(
         "delivery_id", F.col("f.label").alias("report_label"), parsed.alias("report_date")

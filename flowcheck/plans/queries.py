@@ -14,6 +14,7 @@ from flowcheck.operators import labels as lab
 from flowcheck.operators import lineage as lin
 from flowcheck.operators import publish as pub
 from flowcheck.operators import reports as rep
+from flowcheck.operators import store
 from flowcheck.operators import throughput as tp
 from flowcheck.operators import workbooks as wb
 from flowcheck.plans import refresh
@@ -402,3 +403,31 @@ def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate every delivery, gate on fatal batches and publish every table; rows per output."""
     out_dir = os.path.join(streaming.state_root(spark), f"refresh-{uuid.uuid4().hex}")
     return refresh.full_refresh(spark, base_dir, out_dir)
+
+
+def resume_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh in two runs and in one, and say per output table whether both published the same."""
+    out_dir = os.path.join(streaming.state_root(spark), f"refresh-{uuid.uuid4().hex}")
+    return refresh.resume_after_stop(spark, base_dir, f"{out_dir}/split", f"{out_dir}/whole")
+
+
+def load_published_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current monthly values of all published tables in one store."""
+    table = os.path.join(streaming.state_root(spark), f"store-{uuid.uuid4().hex}")
+    return store.load_published_store(Inputs(spark, base_dir), table)
+
+
+def series_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months missing inside every published series."""
+    return store.coverage_gaps(store.current_values(Inputs(spark, base_dir)))
+
+
+def flow_fact_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every published version of each monthly flow value, with the time it was current."""
+    return store.flow_fact_versions(pub.flow_rows(pub.typed_accepted(Inputs(spark, base_dir))))
+
+
+def map_month_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flow and capacity per month at located key points, and per system without a place."""
+    typed = pub.typed_accepted(Inputs(spark, base_dir))
+    return store.map_month_items(pub.flow_rows(typed), pub.capacity_rows(typed))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Reference date for "future" checks unless a job is given another one.
 AS_OF = _dt.date(2026, 9, 16)
@@ -50,12 +52,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value
 
 
-def reuse(df):
+_kept: list[list[DataFrame]] = []
+
+
+def reuse(df: DataFrame) -> DataFrame:
     """Keep a frame that feeds several branches of one job, so it is computed once.
 
     Blocks live in executor memory and spill to local disk; a lost executor's
     blocks are recomputed from lineage, so this is safe under executor loss.
     """
-    from pyspark import StorageLevel
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _kept:
+        _kept[-1].append(kept)
+    return kept
+
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+@contextlib.contextmanager
+def released():
+    """Free, at the end of the block, every frame that jobs planned inside it keep for reuse."""
+    _kept.append([])
+    try:
+        yield
+    finally:
+        for df in _kept.pop():
+            df.unpersist()
