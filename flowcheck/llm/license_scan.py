@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.texts import PUNCTUATION, Texts, map_texts, word_runs
+from flowcheck.llm.texts import PUNCTUATION, Taken, Texts, map_texts, word_runs
 
 RUN, NEIGHBOURS = 3, 3  # words in a fingerprint, and fingerprints of which one is kept
 BAND = 8  # words by which a notice may drift from the template
@@ -113,10 +113,11 @@ class TemplateIndex:
             matched, start, end = align(wanted, own, begin - low_word + BAND // 4)
             if matched >= LEAST_COVERAGE * len(wanted):
                 found.append((-matched, -matched / len(wanted), template, document, low_word + start, low_word + end))
-        taken: dict[int, list[tuple[int, int]]] = {}
+        taken: dict[int, Taken] = {}
         for _, coverage, template, document, start, end in sorted(found):
-            if not any(start < b and a < end for a, b in taken.get(document, [])):
-                taken.setdefault(document, []).append((start, end))
+            own = taken.setdefault(document, Taken())
+            if not own.overlaps(start, end):
+                own.add(start, end)
                 yield document, self.names[template], -coverage, start, end
 
 

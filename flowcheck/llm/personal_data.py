@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.texts import Texts, map_texts, sampled
+from flowcheck.llm.texts import Taken, Texts, map_texts, sampled
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 32
@@ -280,8 +280,9 @@ def scan(docs: DataFrame, model: CharacterTagger | None, keep: dict[str, Column
         telling = np.searchsorted(texts.offsets, np.flatnonzero(_TELLING[texts.data]), "right") - 1
         for i in np.unique(telling):
             fixed[i] = pattern_spans(texts.text(i))
+        taken = [Taken((start, end) for _, start, end in own) for own in fixed]
         for i, kind, start, end in _tagged(shared.value, texts) if shared.value else []:
-            if not any(start < b and a < end for _, a, b in fixed[i]):
+            if not taken[i].overlaps(start, end):
                 added[i].append((kind, start, end))
         counts = [np.array([sum(s[0] == k for s in own) for own in fixed], dtype=np.int64) for k in range(len(KINDS))]
         return {

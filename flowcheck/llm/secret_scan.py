@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.texts import Texts, map_texts
+from flowcheck.llm.texts import Taken, Texts, map_texts
 
 KINDS = ("assign", "access", "hex", "context")
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -105,11 +105,12 @@ def secrets_of(text: str) -> list[tuple[int, int, int, float]]:
     """(start, number of the kind, end, guesses) of every secret, in order."""
     found = []
     for number, kind in enumerate(KINDS):
+        taken = Taken((start, end) for start, _, end, _ in found) if kind == "context" else None
         for match in _PATTERNS[kind].finditer(text):
             value = match[match.lastindex or 0]
             if kind == "assign" and len(value) < 6:
                 continue
-            if kind == "context" and any(match.start() < end and start < match.end() for start, _, end, _ in found):
+            if taken and taken.overlaps(*match.span()):
                 continue
             cost = guesses(value)
             if kind != "context" or cost >= LEAST_GUESSES:
