@@ -78,7 +78,7 @@ class ItemIndex:
 
     names: list[str]
     words: list[np.ndarray]
-    runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by run length: hashes in order, items, positions
+    runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by run length: hashes in order, item lengths, positions
     keys: np.ndarray
     owners: np.ndarray
 
@@ -96,11 +96,10 @@ class ItemIndex:
             runs.setdefault(size, []).append((word_runs(own, size), i))
         tables = {}
         for size, found in runs.items():
-            hashes = np.concatenate([h for h, _ in found])
-            order = np.argsort(hashes, kind="stable")
-            item = np.concatenate([np.full(len(h), i) for h, i in found])
+            length = np.concatenate([np.full(len(h), len(words[i])) for h, i in found])
             place = np.concatenate([np.arange(len(h)) for h, _ in found])
-            tables[size] = hashes[order], item[order], place[order]
+            # Items of one length that share a run at one place ask for the same window: they count once.
+            tables[size] = _distinct(np.concatenate([h for h, _ in found]), length, place)
         keys = np.concatenate([_embedded(words[i : i + _WINDOWS]) for i in range(0, len(words), _WINDOWS)] or [np.zeros((0, REPEATS), np.uint64)])
         order = np.argsort(keys.ravel(), kind="stable")
         return cls(names, words, tables, keys.ravel()[order], order // REPEATS)
@@ -108,8 +107,7 @@ class ItemIndex:
     def windows(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
         """(document, start, length) of each item-sized window that shares a run with an item of that size."""
         found = [np.zeros((0, 3), dtype=np.int64)]
-        sizes = np.array([len(w) for w in self.words], dtype=np.int64)
-        for size, (hashes, item, place) in self.runs.items():
+        for size, (hashes, length, place) in self.runs.items():
             runs = word_runs(words, size)
             low = np.searchsorted(hashes, runs)
             hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == runs)
@@ -119,7 +117,7 @@ class ItemIndex:
             document = np.searchsorted(first, hit, "right") - 1
             inside = hit + size <= first[document + 1]
             start = np.maximum(hit - place[entry], first[document])
-            found.append(np.stack([document, start, sizes[item[entry]]], axis=1)[inside])
+            found.append(np.stack([document, start, length[entry]], axis=1)[inside])
         return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
@@ -148,6 +146,15 @@ class ItemIndex:
             yield int(document), item, *found
 
 
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different rows of some columns, in order."""
+    order = np.lexsort(columns[::-1])
+    columns = tuple(column[order] for column in columns)
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return tuple(column[new] for column in columns)
+
+
 def _embedded(sequences: list[np.ndarray], sizes: np.ndarray | None = None) -> np.ndarray:
     lengths = np.array([len(s) for s in sequences], dtype=np.int64) if sizes is None else sizes
     table = np.zeros((len(sequences), int(lengths.max(initial=0))), dtype=np.uint64)
