@@ -12,6 +12,7 @@ from flowcheck.operators import facts as fac
 from flowcheck.operators import geo
 from flowcheck.operators import labels as lab
 from flowcheck.operators import lineage as lin
+from flowcheck.operators import map_layers
 from flowcheck.operators import publish as pub
 from flowcheck.operators import reports as rep
 from flowcheck.operators import store
@@ -374,6 +375,16 @@ def scan_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.parse_history(Inputs(spark, base_dir).count_history)
 
 
+def publish_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write sound map features as tables and quarantine the others; returns the verdict on each feature."""
+    return map_layers.publish_geometry(Inputs(spark, base_dir), os.path.join(streaming.state_root(spark), f"map-{uuid.uuid4().hex}"))
+
+
+def match_key_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance of each reported key-point location to its pipeline's facilities and corridor."""
+    return map_layers.match_key_points(Inputs(spark, base_dir))
+
+
 def discover_file_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """First data-file link of each crawled page."""
     return links.discover_file_links(Inputs(spark, base_dir).source_pages)

@@ -18,7 +18,8 @@ DATA_SUFFIXES = (".csv", ".xlsx", ".xls")
 
 _COMMENTS = r"(?s)<!--.*?-->"
 _SCRIPTS = r"(?is)<script\b.*?</script\s*>"
-_HREFS = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+# Values in quotes are passed over whole, so only an attribute named just "href" counts.
+_HREFS = r"""(?is)<a(?=\s)(?:[^>"']|"[^"]*"|'[^']*')*?(?<=[\s"'])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 
 
 @functools.lru_cache(maxsize=1)

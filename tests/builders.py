@@ -27,11 +27,11 @@ BOUNDARY = "Border crossing near Tilverton"
 
 # Three made-up feeds, one per style.
 FEEDS = [
-    ("enb", "Halvorsen Lines Ltd.", "Halvorsen trunk line", "mainline", "halvorsen_trunk",
+    ("trunk", "Halvorsen Lines Ltd.", "Halvorsen trunk line", "mainline", "halvorsen_trunk",
      None, None, None, "ex-Dunmarrow", False),
-    ("key", "Merrow Pipe Partners", "Merrow crossing line", "border", "merrow_crossing",
+    ("crossing", "Merrow Pipe Partners", "Merrow crossing line", "border", "merrow_crossing",
      [BOUNDARY], BOUNDARY, "tilverton_border", None, True),
-    ("tm", "Ostrin Ridge Carriers", "Ostrin ridge line", "system", "ostrin_ridge",
+    ("ridge", "Ostrin Ridge Carriers", "Ostrin ridge line", "system", "ostrin_ridge",
      ["Port Aldis", "Fennick", "Gull Quay", "system"], None, None, None, True),
 ]
 

@@ -13,7 +13,7 @@ def test_late_duplicate_empties_a_delivery(spark, scratch_dir):
         [raw_row(1, 3, **sound_cells())],  # the copy makes both lines of delivery 1 invalid
         [raw_row(2, 3, **sound_cells(product="domestic light", throughput="7"))],
     ]
-    inputs = make_inputs(spark, [delivery(1, "enb", False), delivery(2, "enb", False)], [row for part in lines for row in part])
+    inputs = make_inputs(spark, [delivery(1, "trunk", False), delivery(2, "trunk", False)], [row for part in lines for row in part])
     for name in ("pipeline_sources", "deliveries", "count_history"):
         inputs.table(name).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
     landing = os.path.join(scratch_dir, "throughput_raw.parquet")

@@ -7,7 +7,7 @@ from tests.builders import FEEDS, delivery, make_inputs, raw_row, sound_cells
 
 
 def run(spark, rows, split=False, **delivery_kw):
-    inputs = make_inputs(spark, [delivery(1, "enb", split, **delivery_kw)], [raw_row(1, i + 2, **c) for i, c in enumerate(rows)])
+    inputs = make_inputs(spark, [delivery(1, "trunk", split, **delivery_kw)], [raw_row(1, i + 2, **c) for i, c in enumerate(rows)])
     summary = tp.validate_throughput(inputs).collect()[0]
     rules = sorted((r.line_number, r.rule, r.occurrences) for r in tp.throughput_row_issues(inputs).collect())
     return summary, rules, inputs
@@ -79,7 +79,7 @@ def test_longitude_and_latitude(spark):
 
 
 def test_header_only_file_is_fatal(spark):
-    inputs = make_inputs(spark, [delivery(1, "enb", False)], [])
+    inputs = make_inputs(spark, [delivery(1, "trunk", False)], [])
     s = tp.validate_throughput(inputs).collect()[0]
     assert (s.total_rows, s.passed_rows, s.rejected_rows, s.fatal) == (0, 0, 0, True)
     assert [(r.rule, r.detail) for r in tp.check_batch_structure(inputs).collect()] == [("empty_file", None)]
@@ -88,9 +88,9 @@ def test_header_only_file_is_fatal(spark):
 def test_structural_rules(spark):
     header = ["﻿Date", "Date", "Month"]
     deliveries = [
-        delivery(1, "enb", False, byte_size=None),
-        delivery(2, "enb", False, header=None),
-        delivery(3, "enb", False, header=header),
+        delivery(1, "trunk", False, byte_size=None),
+        delivery(2, "trunk", False, header=None),
+        delivery(3, "trunk", False, header=header),
     ]
     raw = [raw_row(3, 2, **sound_cells())]
     inputs = make_inputs(spark, deliveries, raw)
@@ -114,13 +114,13 @@ def test_row_count_drift_uses_prior_history_only(spark):
     import datetime as dt
 
     history = [
-        (1, '{"source_name": "enb", "raw_filename": "a.csv", "retrieved_at": "2026-08-01T00:00:00+00:00", "total_rows": 5}'),
-        (2, '{"source_name": "enb", "raw_filename": "b.csv", "retrieved_at": "2026-07-01T00:00:00+00:00", "total_rows": "3"}'),
-        (3, '{"source_name": "enb", "retrieved_at": "2026-10-01T00:00:00+00:00", "total_rows": 100}'),
-        (4, '{"source_name": "enb", "total_rows": '),  # made-up truncated line
+        (1, '{"source_name": "trunk", "raw_filename": "a.csv", "retrieved_at": "2026-08-01T00:00:00+00:00", "total_rows": 5}'),
+        (2, '{"source_name": "trunk", "raw_filename": "b.csv", "retrieved_at": "2026-07-01T00:00:00+00:00", "total_rows": "3"}'),
+        (3, '{"source_name": "trunk", "retrieved_at": "2026-10-01T00:00:00+00:00", "total_rows": 100}'),
+        (4, '{"source_name": "trunk", "total_rows": '),  # made-up truncated line
     ]
     raw = [raw_row(1, 2, **sound_cells())]
-    inputs = make_inputs(spark, [delivery(1, "enb", False, when=dt.datetime(2026, 9, 1))], raw, history=history)
+    inputs = make_inputs(spark, [delivery(1, "trunk", False, when=dt.datetime(2026, 9, 1))], raw, history=history)
     r = tp.row_count_drift(inputs).collect()[0]
     # seq 2 is the greatest seq among earlier records, though it is older than seq 1.
     assert (r.total_rows, r.prior_rows, r.decreased) == (1, 3, True)

@@ -11,7 +11,7 @@ from tests.builders import BOUNDARY, delivery, make_inputs, raw_row
 D = dict(latitude="49.0", longitude="-97.0", direction_of_flow="east", trade_type="import")
 
 
-def enb(line, kp, product, thr, avail="", reason="", **kw):
+def trunk(line, kp, product, thr, avail="", reason="", **kw):
     cells = dict(date="2025-01-01", month="1", year="2025", company="Halvorsen Lines Ltd.",
                  pipeline="Halvorsen trunk line", key_point=kp, product=product, throughput=thr,
                  committed_volumes=None, uncommitted_volumes=None, nameplate_capacity="", available_capacity=avail,
@@ -20,14 +20,14 @@ def enb(line, kp, product, thr, avail="", reason="", **kw):
     return raw_row(1, line, **cells)
 
 
-def key(line, month, product, thr, committed="", uncommitted="", avail="", reason=""):
+def crossing(line, month, product, thr, committed="", uncommitted="", avail="", reason=""):
     return raw_row(2, line, date=f"2025-0{month}-01", month=str(month), year="2025", company="Merrow Pipe Partners",
                    pipeline="Merrow crossing line", key_point=BOUNDARY, product=product, throughput=thr,
                    committed_volumes=committed, uncommitted_volumes=uncommitted, nameplate_capacity="",
                    available_capacity=avail, reason_for_variance=reason, **D)
 
 
-def tm(line, month, kp, product, thr, committed="", uncommitted="", avail=""):
+def ridge(line, month, kp, product, thr, committed="", uncommitted="", avail=""):
     return raw_row(3, line, date=f"2025-0{month}-01", month=str(month), year="2025", company="Ostrin Ridge Carriers",
                    pipeline="Ostrin ridge line", key_point=kp, product=product, throughput=thr,
                    committed_volumes=committed, uncommitted_volumes=uncommitted, nameplate_capacity="",
@@ -40,26 +40,26 @@ BLANK = dict(latitude="", longitude="", direction_of_flow="", trade_type="")
 @pytest.fixture(scope="module")
 def example(spark):
     raw = [
-        enb(2, "ex-Dunmarrow", "domestic heavy", "300", "500", "A"),
-        enb(3, "ex-Dunmarrow", "domestic light", "100", "450"),
-        enb(4, "Into-Quillport", "foreign light", "4"),
-        enb(5, "system", "", "", **BLANK),
-        key(2, 1, "domestic heavy", "60", committed="1", avail="100", reason="Outage ;Maintenance"),
-        key(3, 1, "domestic light", "20", avail="100"),
+        trunk(2, "ex-Dunmarrow", "domestic heavy", "300", "500", "A"),
+        trunk(3, "ex-Dunmarrow", "domestic light", "100", "450"),
+        trunk(4, "Into-Quillport", "foreign light", "4"),
+        trunk(5, "system", "", "", **BLANK),
+        crossing(2, 1, "domestic heavy", "60", committed="1", avail="100", reason="Outage ;Maintenance"),
+        crossing(3, 1, "domestic light", "20", avail="100"),
         raw_row(2, 4, date="2025-01-01", month="1", year="2025", company="Merrow Pipe Partners",
                 pipeline="Merrow crossing line", key_point=BOUNDARY, product="total", throughput="",
                 committed_volumes="70", uncommitted_volumes="10", nameplate_capacity="", available_capacity="",
                 reason_for_variance="", **BLANK),
-        key(5, 2, "domestic heavy", "50", committed="5", avail="100"),
-        tm(2, 1, "Port Aldis", "domestic light / ngl", "10"),
-        tm(3, 1, "Gull Quay", "domestic heavy", "80"),
+        crossing(5, 2, "domestic heavy", "50", committed="5", avail="100"),
+        ridge(2, 1, "Port Aldis", "domestic light / ngl", "10"),
+        ridge(3, 1, "Gull Quay", "domestic heavy", "80"),
         raw_row(3, 4, date="2025-01-01", month="1", year="2025", company="Ostrin Ridge Carriers",
                 pipeline="Ostrin ridge line", key_point="system", product="", throughput="",
                 committed_volumes="80", uncommitted_volumes="10", nameplate_capacity="", available_capacity="120",
                 reason_for_variance="", **BLANK),
-        tm(5, 2, "Fennick", "domestic light", "30"),
+        ridge(5, 2, "Fennick", "domestic light", "30"),
     ]
-    deliveries = [delivery(1, "enb", False), delivery(2, "key", True), delivery(3, "tm", True)]
+    deliveries = [delivery(1, "trunk", False), delivery(2, "crossing", True), delivery(3, "ridge", True)]
     return make_inputs(spark, deliveries, raw)
 
 
