@@ -51,10 +51,15 @@ def _stamp(ts: _dt.datetime | None) -> Column:
     return F.lit(ts or run_time()).cast("timestamp")
 
 
+def typed_once(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Accepted rows of non-fatal deliveries, typed, with their contract columns."""
+    return tp.typed_rows(tp.accepted_rows(tp.checked_rows(inputs, as_of)))
+
+
 @memoized
 def typed_accepted(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Accepted rows of non-fatal deliveries, typed, with their contract columns."""
-    return reuse(tp.typed_rows(tp.accepted_rows(tp.annotate_rows(inputs, as_of))))
+    """The same rows, kept for jobs that read them several times."""
+    return reuse(typed_once(inputs, as_of))
 
 
 # ---------------------------------------------------------------------------
@@ -99,7 +104,7 @@ def flow_rows(typed: DataFrame, transformed_at: _dt.datetime | None = None) -> D
 
 
 def flow_table(inputs: Inputs, as_of: _dt.date = AS_OF, transformed_at: _dt.datetime | None = None) -> DataFrame:
-    return flow_rows(typed_accepted(inputs, as_of), transformed_at).select(*FLOW_COLUMNS)
+    return flow_rows(typed_once(inputs, as_of), transformed_at).select(*FLOW_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

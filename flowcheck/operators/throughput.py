@@ -289,8 +289,7 @@ def rows_with_contract(inputs: Inputs, status: DataFrame | None = None, sound_on
     return inputs.throughput_raw.join(contract, "delivery_id", "inner")
 
 
-@memoized
-def annotate_rows(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
+def checked_rows(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Rows of sound deliveries with ``is_helper``, ``group_size`` and an ``issues`` array.
 
     ``issues`` holds (rule, occurrences) for every broken row rule; all are errors.
@@ -304,7 +303,13 @@ def annotate_rows(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     issues = _date_issues(as_of) + _domain_issues() + _measure_issues() + [
         _issue(F.col("group_size") > 1, DUPLICATE_RULE)
     ]
-    return reuse(rows.withColumn("issues", F.array_compact(F.array(*issues)).cast(f"array<{_ISSUE}>")).drop(*_PREPARED))
+    return rows.withColumn("issues", F.array_compact(F.array(*issues)).cast(f"array<{_ISSUE}>")).drop(*_PREPARED)
+
+
+@memoized
+def annotate_rows(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The checked rows, kept for jobs that read them several times."""
+    return reuse(checked_rows(inputs, as_of))
 
 
 def row_issues(annotated: DataFrame) -> DataFrame:
@@ -316,7 +321,7 @@ def row_issues(annotated: DataFrame) -> DataFrame:
 
 
 def throughput_row_issues(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
-    return row_issues(annotate_rows(inputs, as_of))
+    return row_issues(checked_rows(inputs, as_of))
 
 
 def _rule_rows(inputs: Inputs, rules: tuple[str, ...], as_of: _dt.date) -> DataFrame:
@@ -511,4 +516,4 @@ TYPED_COLUMNS = (
 
 
 def typed_throughput(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
-    return typed_rows(accepted_rows(annotate_rows(inputs, as_of))).select(*TYPED_COLUMNS)
+    return typed_rows(accepted_rows(checked_rows(inputs, as_of))).select(*TYPED_COLUMNS)

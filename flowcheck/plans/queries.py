@@ -435,7 +435,7 @@ def series_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flow_fact_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every published version of each monthly flow value, with the time it was current."""
-    return store.flow_fact_versions(pub.flow_rows(pub.typed_accepted(Inputs(spark, base_dir))))
+    return store.flow_fact_versions(pub.flow_rows(pub.typed_once(Inputs(spark, base_dir))))
 
 
 def map_month_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -177,7 +177,7 @@ def stream_monthly_flow_totals(spark: SparkSession, base_dir: str, run_dir: str
     run_dir = run_dir or _run_dir(spark, "monthly-flow")
 
     def totals(inputs: Inputs) -> DataFrame:
-        return monthly_flow_totals(publish.flow_rows(publish.typed_accepted(inputs, as_of)))
+        return monthly_flow_totals(publish.flow_rows(publish.typed_once(inputs, as_of)))
 
     result = _delivery_scoped(spark, base_dir, run_dir, totals, "totals")
     totals_now = spark.read.parquet(result).where(F.col("flow_rows").isNotNull())
