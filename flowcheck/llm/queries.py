@@ -24,10 +24,11 @@ PREDICT_FROM = 0.3  # scores from here on count as label 1
 METADATA = ("n_chars",)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, rows: int, kept_out: tuple[int, int]) -> DataFrame:
-    """About ``rows`` documents of each label, 0 and 1, none of the fold ``kept_out`` (folds, fold)."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, rows: int | tuple[int, int], kept_out: tuple[int, int]) -> DataFrame:
+    """About ``rows`` documents of each label, 0 and 1 (or one number for each), none of the fold ``kept_out`` (folds, fold)."""
+    most = rows if isinstance(rows, tuple) else (rows, rows)
     known = labels.where(F.col("doc_id").isNotNull() & ~held_out("doc_id", *kept_out))
-    picked = [sampled(known.where(F.col(label) == value), "doc_id", rows) for value in (0, 1)]
+    picked = [sampled(known.where(F.col(label) == value), "doc_id", most[value]) for value in (0, 1)]
     known = picked[0].unionByName(picked[1]).groupBy("doc_id").agg(F.min(label).alias("_label"))
     return docs.select("doc_id", *[c for c in ("text", *METADATA) if c in docs.columns]).join(F.broadcast(known), "doc_id")
 

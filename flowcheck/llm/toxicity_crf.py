@@ -1,8 +1,10 @@
 """Toxicity: a linear-chain conditional random field over words.
 
 Only documents carry labels, so word labels are derived first: a word, or its first
-letters, is marked where it keeps to toxic documents. The field learns from these labelled
-words; its features are hashed words and word beginnings.
+letters, is marked where it keeps to toxic documents more than chance explains. A few clear
+occurrences suffice, however many documents there are, so words of a small language or
+source are marked too. The field learns from these labelled words; its features are hashed
+words, word beginnings, and whether one of them is marked.
 Forward-backward then gives each word of each whole text its marginal probability of being
 toxic. A document's score grows with the sum of the squared marginals, to which unsure words
 add little, and runs of words above one half are reported as spans (code points, end
@@ -26,11 +28,12 @@ from flowcheck.llm.texts import PUNCTUATION, Texts, map_texts, sum_by_document
 
 BITS = 18
 BEGINNINGS = (4, 5)  # bytes of a word's beginning that count as features of their own
-SAMPLE_ROWS = 1500  # labelled documents of each class to learn from, at most about this many
+SAMPLE_ROWS = (10_000, 1500)  # clean and toxic documents to learn from, at most about this many; many clean ones make few toxic ones tell
 FITTED_ROWS = 600  # of these, documents whose words the field is fitted to; all of them tell which words to mark
 STEPS = 25
-LEAST_DOCUMENTS = 3  # different toxic training documents a marked feature must occur in,
-LEAST_SHARE = 0.025  # and the share of them
+LEAST_DOCUMENTS = 3  # different toxic training documents a marked feature must occur in
+SKETCH = 8  # smallest feature hashes by which near copies are known
+BY_CHANCE = 1.0  # features that may be marked by chance, on average
 KEEPS_TO = 25.0  # times a marked feature is likelier in toxic documents than in others
 
 
@@ -38,13 +41,18 @@ KEEPS_TO = 25.0  # times a marked feature is likelier in toxic documents than in
 class ToxicField:
     bias: float  # log-odds of "toxic" of a word that was never seen
     weights: np.ndarray  # what each hashed feature adds to them
+    marked: np.ndarray  # which hashed features keep to toxic documents
+    mark: float  # what having a marked feature adds
     transition: np.ndarray  # 2 x 2, rows sum to 1
     start: np.ndarray
     slope: float  # from the sum of squared marginals to a document's score
     offset: float
 
     def marginals(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return _marginals(self.bias + self.weights[features].sum(1), self.transition, self.start, first)[0]
+        return _marginals(self.log_odds(features), self.transition, self.start, first)[0]
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        return self.bias + self.weights[features].sum(1) + self.mark * self.marked[features].any(1)
 
     def document_score(self, expected: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.offset + self.slope * np.log(expected + 0.02))))
@@ -138,37 +146,71 @@ def train(labelled: DataFrame, label: str, text: str = "text") -> ToxicField:
     return _fit(rows.sort_values(["_order", "label"], kind="stable"))
 
 
+def _keeps_to_toxic(seen: np.ndarray, clean: int, toxic: int) -> np.ndarray:
+    """Features that occur in toxic documents far more often than in clean ones, and not by chance.
+
+    ``seen`` has the clean and toxic documents of each feature. Chance is Fisher's exact test:
+    how likely as many toxic documents hold the feature if labels were dealt at random.
+    """
+    rate = (seen[1] / toxic) / ((seen[0] + 0.25) / clean)
+    candidates = np.flatnonzero((seen[1] >= LEAST_DOCUMENTS) & (rate >= KEEPS_TO))
+    tested = np.count_nonzero(seen.sum(0) >= LEAST_DOCUMENTS)
+    factorial = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, clean + toxic + 1)))])
+
+    def ways(n: int, k: np.ndarray | int) -> np.ndarray:
+        return factorial[n] - factorial[k] - factorial[n - k]
+
+    marked = np.zeros(seen.shape[1], dtype=bool)
+    pairs, which = np.unique(seen[:, candidates].astype(int), axis=1, return_inverse=True)
+    chance = np.zeros(pairs.shape[1])
+    for i, (others, own) in enumerate(pairs.T):
+        more = np.arange(own, min(own + others, toxic) + 1)
+        chance[i] = np.exp(ways(toxic, more) + ways(clean, own + others - more) - ways(clean + toxic, own + others)).sum()
+    marked[candidates] = chance[which.ravel()] * tested <= BY_CHANCE
+    return marked
+
+
 def _fit(rows: pd.DataFrame) -> ToxicField:
-    field = ToxicField(-4.0, np.zeros(1 << BITS), np.array([[0.98, 0.02], [0.9, 0.1]]), np.array([0.98, 0.02]), 1.0, -3.0)
+    none = np.zeros(1 << BITS, dtype=bool)
+    field = ToxicField(-4.0, np.zeros(1 << BITS), none, 0.0, np.array([[0.98, 0.02], [0.9, 0.1]]), np.array([0.98, 0.02]), 1.0, -3.0)
     rows = rows.drop_duplicates("features")
     toxic = rows["label"].to_numpy() == 1
     documents = [np.frombuffer(f, dtype=np.int32).reshape(-1, 1 + len(BEGINNINGS)) for f in rows["features"]]
     if not toxic.any() or toxic.all():
         return field
     seen = np.zeros((2, 1 << BITS))
-    for is_toxic, words in zip(toxic, documents):
-        seen[int(is_toxic), np.unique(words)] += 1
-    rate = (seen[1] / toxic.sum()) / ((seen[0] + 0.25) / (~toxic).sum())
-    marked = (seen[1] >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic.sum())) & (rate >= KEEPS_TO)
+    told, counted = set(), [0, 0]
+    for is_toxic, words in zip(toxic.tolist(), documents):
+        own = np.unique(words)
+        alike = (is_toxic, own[:SKETCH].tobytes())  # near copies share their smallest hashes, and tell no more than one
+        if alike not in told:
+            told.add(alike)
+            counted[is_toxic] += 1
+            seen[int(is_toxic), own] += 1
+    field.marked = _keeps_to_toxic(seen, *counted)
 
     even = np.sort(np.concatenate([np.flatnonzero(toxic == c)[: FITTED_ROWS // 2] for c in (False, True)]))
     toxic, documents = toxic[even], [documents[i] for i in even]
     features = np.concatenate(documents).astype(np.int64)
     first = np.cumsum([0, *map(len, documents)])
-    truth = marked[features].any(1) & np.repeat(toxic, np.diff(first))
+    bears_mark = field.marked[features].any(1)
+    truth = bears_mark & np.repeat(toxic, np.diff(first))
     # Expected and true use of each feature and transition agree at the optimum.
-    squares = np.full(1 << BITS, 1e-3)
+    squares, mark_squares = np.full(1 << BITS, 1e-3), 1e-3
     follows = np.ones(len(truth), dtype=bool)
     follows[first[:-1][np.diff(first) > 0]] = False
     pairs = np.bincount(2 * truth[:-1][follows[1:]] + truth[1:][follows[1:]], minlength=4).reshape(2, 2) + 1.0
     field.transition = pairs / pairs.sum(1, keepdims=True)
     field.start = pairs.sum(0) / pairs.sum()
     for _ in range(STEPS):
-        probability, _expected = _marginals(field.bias + field.weights[features].sum(1), field.transition, field.start, first)
+        probability, _expected = _marginals(field.log_odds(features), field.transition, field.start, first)
         error = truth - probability
         slope = sum(np.bincount(f, error, 1 << BITS) for f in features.T) - 1e-2 * field.weights
         squares += slope**2
         field.weights += 0.9 * slope / np.sqrt(squares)
+        slope = error[bears_mark].sum() - 1e-2 * field.mark
+        mark_squares += slope**2
+        field.mark += 0.9 * slope / np.sqrt(mark_squares)
     expected = np.log(sum_by_document(field.marginals(features, first) ** 2, first) + 0.02)
     for _ in range(300):  # two numbers, fitted with equal weight for both classes
         error = toxic - 1 / (1 + np.exp(-(field.offset + field.slope * expected)))

@@ -30,6 +30,17 @@ def test_classifiers_tell_new_texts_apart(spark, operator):
     assert np.mean([(s >= 0.5) == (i >= 200) for i, s in scores.items()]) >= 0.95
 
 
+def test_insults_of_a_small_language_are_learned(spark):
+    """Ten of 600 toxic documents are in a language of their own; the insults are invented."""
+    small = [w[::-1] for w in WORDS]
+    rows = [(t, 0) for t in _texts(WORDS, 2300, 11) + _texts(small, 100, 12)]
+    rows += [(t, 1) for t in _texts(WORDS, 590, 13, ["grumbleface", "nitwitty"]) + _texts(small, 10, 14, ["zwurbelkopf"])]
+    model = toxicity_crf.train(spark.createDataFrame(rows, "text string, label int"), "label")
+    new = [(i, t) for i, t in enumerate(_texts(small, 20, 15) + _texts(small, 20, 16, ["zwurbelkopf"]))]
+    scores = {r.doc_id: r.score for r in toxicity_crf.score(spark.createDataFrame(new, "doc_id long, text string"), model, ID).collect()}
+    assert all((s >= 0.5) == (i >= 20) for i, s in scores.items())
+
+
 def test_pair_weights_equal_the_double_loop():
     random_ = np.random.default_rng(1)
     size = quality_fm.BUCKETS + quality_fm.STATISTICS
