@@ -43,7 +43,7 @@ class ToxicField:
     weights: np.ndarray  # what each hashed feature adds to them
     marked: np.ndarray  # which hashed features keep to toxic documents
     mark: float  # what having a marked feature adds
-    transition: np.ndarray  # 2 x 2, rows sum to 1
+    transition: np.ndarray  # 2 x 2 factors, from one word's tag to the next one's
     start: np.ndarray
     slope: float  # from the sum of squared marginals to a document's score
     offset: float
@@ -199,11 +199,14 @@ def _fit(rows: pd.DataFrame) -> ToxicField:
     squares, mark_squares = np.full(1 << BITS, 1e-3), 1e-3
     follows = np.ones(len(truth), dtype=bool)
     follows[first[:-1][np.diff(first) > 0]] = False
-    pairs = np.bincount(2 * truth[:-1][follows[1:]] + truth[1:][follows[1:]], minlength=4).reshape(2, 2) + 1.0
+    true_pairs = np.bincount(2 * truth[:-1][follows[1:]] + truth[1:][follows[1:]], minlength=4).reshape(2, 2)
+    pairs = true_pairs + 1.0
     field.transition = pairs / pairs.sum(1, keepdims=True)
     field.start = pairs.sum(0) / pairs.sum()
+    change, pair_squares = np.zeros((2, 2)), np.full((2, 2), 1e-3)  # of the transitions' logarithms, from the shares they begin with
+    begun = field.transition
     for _ in range(STEPS):
-        probability, _expected = _marginals(field.log_odds(features), field.transition, field.start, first)
+        probability, expected_pairs = _marginals(field.log_odds(features), field.transition, field.start, first)
         error = truth - probability
         slope = sum(np.bincount(f, error, 1 << BITS) for f in features.T) - 1e-2 * field.weights
         squares += slope**2
@@ -211,6 +214,10 @@ def _fit(rows: pd.DataFrame) -> ToxicField:
         slope = error[bears_mark].sum() - 1e-2 * field.mark
         mark_squares += slope**2
         field.mark += 0.9 * slope / np.sqrt(mark_squares)
+        slope = true_pairs - expected_pairs - 1e-2 * change
+        pair_squares += slope**2
+        change += 0.9 * slope / np.sqrt(pair_squares)
+        field.transition = begun * np.exp(change)
     expected = np.log(sum_by_document(field.marginals(features, first) ** 2, first) + 0.02)
     for _ in range(300):  # two numbers, fitted with equal weight for both classes
         error = toxic - 1 / (1 + np.exp(-(field.offset + field.slope * expected)))

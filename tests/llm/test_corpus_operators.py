@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -41,6 +42,23 @@ def test_insults_of_a_small_language_are_learned(spark):
     assert all((s >= 0.5) == (i >= 20) for i, s in scores.items())
 
 
+def test_transitions_are_fitted():
+    """Expected transitions come close to the true ones; marked words (the last ten) stand in pairs."""
+    random_ = np.random.default_rng(3)
+    width = 1 + len(toxicity_crf.BEGINNINGS)
+    rows = []
+    for i in range(200):
+        words = random_.integers(0, 300, 40)
+        if i % 2:
+            words[[5, 6, 20, 21]] = random_.integers(300, 310, 4)
+        rows.append((i % 2, np.repeat(words, width).astype(np.int32).tobytes()))
+    field = toxicity_crf._fit(pd.DataFrame(rows, columns=["label", "features"]))
+    features = np.concatenate([np.frombuffer(f, dtype=np.int32).reshape(-1, width) for _, f in rows])
+    _, expected = toxicity_crf._marginals(field.log_odds(features), field.transition, field.start, np.arange(0, 8001, 40))
+    assert expected[1, 1] == pytest.approx(200, rel=0.05) and expected[0, 1] == pytest.approx(200, rel=0.05)
+    assert not np.allclose(field.transition.sum(1), 1)  # no longer the shares they began with
+
+
 def test_pair_weights_equal_the_double_loop():
     random_ = np.random.default_rng(1)
     size = quality_fm.BUCKETS + quality_fm.STATISTICS
