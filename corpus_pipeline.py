@@ -7,7 +7,7 @@ folder of ``spark.checkpoint.dir``, so a lost executor costs one stage's tasks a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcheck.llm import decontaminate, quality_fm, secret_scan, simhash, source_mix
@@ -16,6 +16,17 @@ from flowcheck.llm.storage import written
 from flowcheck.sources.tables import read_table
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key of every stored row, also where ids are missing or repeated: its id, content and place.
+
+    It sorts by id, rows without one first. ``content`` is the same on every run; the place in
+    the stored files tells equal rows apart.
+    """
+    stored = docs.metadataColumn("_metadata")
+    content = F.xxhash64("doc_id", "source", "text").alias("content")
+    return F.struct("doc_id", content, F.xxhash64(stored["file_path"]).alias("file"), stored["row_index"].alias("place"))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     training = labelled_documents(docs, read_table(spark, sf_dir, "labels"), "quality", quality_fm.SAMPLE_ROWS, (5, 0))
@@ -25,14 +36,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: one without an id, or else that with the smallest id.
 
-    Rows that repeat an id are one document. Those without an id stay: nothing can tell them apart.
+    Different texts under one id are different documents.
     """
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    first = docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)
+    keyed = docs.withColumn("_row", row_key(docs))
+    groups = simhash.near_duplicates(keyed, "_row")
+    kept = groups.where(F.col("_row") == F.col("component_id")).select("_row")
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +58,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with how many copies to take and how many words these have.
-
-    Documents without an id are left out: nothing can tell them apart.
-    """
-    mixed = source_mix.mix(docs).where("copies > 0").dropDuplicates(["doc_id"])
-    return docs.drop(*[c for c in mixed.columns if c != "doc_id"]).join(mixed, "doc_id")
+    """The documents of the mix, with how many copies to take and how many words these have."""
+    keyed = docs.withColumn("_row", row_key(docs))
+    mixed = source_mix.mix(keyed, key="_row", drawn_by="key.content").where("copies > 0")
+    return keyed.drop(*[c for c in mixed.columns if c != "_row"]).join(mixed, "_row").drop("_row")
 
 
 STAGES = [

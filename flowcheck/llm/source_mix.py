@@ -108,8 +108,18 @@ def settle(part: pd.DataFrame) -> pd.DataFrame:
     return part.assign(share=share)
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """Return ``key``, size, source_size, target, copies and taken (size times copies) of every document."""
+def mix(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    drawn_by: str = "key",
+) -> DataFrame:
+    """Return ``key``, size, source_size, target, copies and taken (size times copies) of every document.
+
+    Random numbers are hashes of ``drawn_by``: the key, or the field of it that no rerun changes.
+    """
     sized = settled(word_counts(docs, key, source, text))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     # One row per source: its order decides its weight. Strings sort by code point.
@@ -127,8 +137,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, key: str = "doc_i
     left = rated.withColumns({
         "whole": whole,
         "share": F.greatest(F.lit(0.0), rate - whole),
-        "draw": F.xxhash64("key", "size") / F.lit(float(1 << 64)) + 0.5,
-        "lot": F.pmod(F.xxhash64("key", F.lit(5)), F.col("lots")),
+        "draw": F.xxhash64(drawn_by, "size") / F.lit(float(1 << 64)) + 0.5,
+        "lot": F.pmod(F.xxhash64(drawn_by, F.lit(5)), F.col("lots")),
     })
     schema, done = left.schema, []
     most = max((math.ceil(n / GROUP) for n in sources["documents"]), default=1)

@@ -46,6 +46,22 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert all(r.copies > 0 and r.taken == r.copies * r.size for r in mixed.values())
 
 
+def test_rows_without_or_with_repeated_ids_stay(spark, scratch_dir):
+    """One source delivers no ids, another one id for all its texts."""
+    source = random.Random(2)
+    words = [a + b for a in "ba de fi go ku la".split() for b in "n r s t l".split()]
+    rows = [(None if i % 2 else 7, " ".join(source.choices(words, k=80)), "en", "ab"[i % 2], 1) for i in range(60)]
+    spark.createDataFrame(rows + rows[:9], SCHEMA).write.parquet(f"{scratch_dir}/stored")
+    docs = spark.read.parquet(f"{scratch_dir}/stored")
+    single = corpus_pipeline.written(corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir), "single")
+    assert sorted(r.text for r in single.collect()) == sorted(r[1] for r in rows)
+    mixed = corpus_pipeline.mix_by_source(spark, single, scratch_dir).collect()
+    for name in "ab":
+        own = [r for r in mixed if r.source == name]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 80
+    assert len({r.text for r in mixed}) == len(mixed)
+
+
 def test_empty_table(spark, scratch_dir):
     _landed(spark, scratch_dir, [])
     assert corpus_pipeline.run(spark, scratch_dir).collect() == []
