@@ -3,7 +3,10 @@
 Patterns find assignments, access keys and long hexadecimal strings. Beside them, a value
 that follows a credential word ("pwd", "passphrase", "bearer", ...) is reported if a person
 could hardly have chosen it: the cheapest way to guess it is found by dynamic programming
-over segments that are common words, dates, repeats, keyboard walks or brute force.
+over segments that are common words, dates, repeats, keyboard walks or brute force. The
+scheme of an HTTP credential ("Bearer", "Basic", "Token") may stand before the value, and
+"bearer" needs no colon. As ordinary words often follow these, a value counts there only if
+it has a digit or a capital after a small letter.
 
 Spans are in code points, end exclusive. Null and empty texts have none. A pattern's
 matches do not overlap each other; ``context`` spans never overlap a pattern's span.
@@ -26,19 +29,26 @@ from flowcheck.llm.texts import Taken, Texts, map_texts
 
 KINDS = ("assign", "access", "hex", "context")
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-CONTEXT = (
-    r"(?:pass(?:phrase|code)?|pwd|pin|credentials?|bearer|auth(?:orization)?|(?:private|access|client|encryption)[_ -]?key)"
-    r"""["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?([^\s"']{6,})"""
-)
+_WORDS = r"(?:pass(?:phrase|code)?|pwd|pin|credentials?|bearer|auth(?:orization)?|(?:private|access|client|encryption)[_ -]?key)"
+_VALUE = r"""([^\s"']{6,})"""
+_NO_WORD = r"""(?=[^\s"']*(?-i:[0-9]|[a-z][A-Z]))"""
+
+
+def _context(after_scheme: str) -> str:
+    """Pattern of a credential word and its value, which matches ``after_scheme`` too if a scheme is named."""
+    schemed = rf"""\s+["']?{after_scheme}{_VALUE}"""
+    return rf"""(?:{_WORDS}["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?(?:(?:bearer|basic|token){schemed}|{_VALUE})|bearer{schemed})"""
+
+
 LEAST_GUESSES = 9.0  # powers of ten from which a value in context counts as a secret
 _PATTERNS = {
     "assign": re.compile(ASSIGN, re.I | re.A),
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
-    "context": re.compile(r"(?<![a-z])" + CONTEXT, re.I | re.A),
+    "context": re.compile(r"(?<![a-z])" + _context(_NO_WORD), re.I | re.A),
 }
 # Texts worth a closer look, as one linear scan over a whole column.
-_HINT = f"(?i:{ASSIGN}|{CONTEXT})|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}"
+_HINT = f"(?i:{ASSIGN}|{_context('')})|AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}}"
 
 # Words that people build passwords from, most common first.
 COMMON_WORDS = (
