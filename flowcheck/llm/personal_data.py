@@ -25,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.texts import Taken, Texts, map_texts, sampled
+from flowcheck.llm.texts import Taken, Texts, map_texts, mix
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 32
 UNITS = 10
-SAMPLE_ROWS = 8000  # documents to learn from, at most about this many
-TRAINING_WINDOWS = 3000
+LABELLED_WINDOWS = 600  # windows to learn from for each kind of labelled span, at most about this many,
+PLAIN_WINDOWS = 2000  # and windows without any; both are drawn by hash from the whole texts of all documents
 EPOCHS = 6
 SHORTEST = 7  # characters of a span that only the tagger finds
 
@@ -218,26 +218,49 @@ def fit(classes: np.ndarray, tags: np.ndarray) -> CharacterTagger:
     return model
 
 
-def train(docs: DataFrame, text: str = "text", key: str = "doc_id", rows: int = SAMPLE_ROWS) -> CharacterTagger | None:
-    """Label the patterns' spans in about ``rows`` documents and fit the tagger to their windows."""
-
-    def label(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
-        document, places, classes = _windows(texts)
-        tags = np.zeros(len(texts.data) + 1, dtype=np.int64)
-        for i in np.unique(document):
-            text = texts.text(i)
+def _labelled_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows with the patterns' spans as tags: documents, byte positions, classes with tags, and which kinds each holds (0: none)."""
+    document, places, classes = _windows(texts)
+    tags = np.zeros(len(texts.data) + 1, dtype=np.int64)
+    for i in np.unique(document):
+        text = texts.text(i)
+        found = pattern_spans(text)
+        if found:
             wide = np.append(np.flatnonzero((texts.data[texts.offsets[i] : texts.offsets[i + 1]] & 0xC0) != 0x80), len(text.encode()))
-            for kind, start, end in pattern_spans(text):
-                tags[texts.offsets[i] + wide[start] : texts.offsets[i] + wide[end]] = kind + 1
-        packed = np.stack([classes, tags[places]], axis=1).astype(np.uint8)
-        first = np.searchsorted(document, np.arange(len(texts) + 1))
-        return {"windows": pa.array([packed[a:b][:64].tobytes() for a, b in zip(first, first[1:])])}
-
-    found = map_texts(sampled(docs, key, rows), {"_order": F.xxhash64(text)}, label, "windows binary", text).where(F.length("windows") > 0)
-    windows = found.orderBy("_order").limit(TRAINING_WINDOWS).toPandas()["windows"]
-    if not len(windows):
+        for kind, start, end in found:
+            tags[texts.offsets[i] + wide[start] : texts.offsets[i] + wide[end]] = kind + 1
+    tags = tags[places]
+    holds = np.stack([~tags.any(1), *((tags == kind + 1).any(1) for kind in range(len(KINDS)))])
+    return document, places, np.stack([classes, tags], axis=1).astype(np.uint8), holds
+
+
+def train(docs: DataFrame, text: str = "text", key: str = "doc_id") -> CharacterTagger | None:
+    """Label the patterns' spans in all documents, draw windows of each kind and fit the tagger to them."""
+    seed = {"seed": F.xxhash64(key, text)}
+
+    def count(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
+        document, _, _, holds = _labelled_windows(texts)
+        return {f"n{i}": np.bincount(document[own], minlength=len(texts)) for i, own in enumerate(holds)}
+
+    names = [f"n{i}" for i in range(len(KINDS) + 1)]
+    counted = map_texts(docs, seed, count, ", ".join(f"{n} long" for n in names), text).agg(*[F.sum(n).alias(n) for n in names]).first()
+    quotas = [PLAIN_WINDOWS] + [LABELLED_WINDOWS] * len(KINDS)
+    shares = np.array([min(1.0, quota / max(counted[n] or 0, 1)) for n, quota in zip(names, quotas)])
+
+    def draw(texts: Texts, rows: pa.RecordBatch) -> dict[str, object]:
+        document, places, packed, holds = _labelled_windows(texts)
+        seeds = rows.column("seed").to_numpy().astype(np.uint64)[document]
+        place = (places[:, 0] - texts.offsets[document]).astype(np.uint64)
+        lot = (mix(seeds + place * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) / float(1 << 53)
+        drawn = np.flatnonzero((holds & (lot < shares[:, None])).any(0))
+        first = np.searchsorted(document[drawn], np.arange(len(texts) + 1))
+        return {"windows": pa.array([packed[drawn[a:b]].tobytes() for a, b in zip(first, first[1:])], pa.binary())}
+
+    if not sum(counted[n] or 0 for n in names[1:]):
         return None
-    packed = np.frombuffer(b"".join(windows), dtype=np.uint8).reshape(-1, 2, WINDOW).astype(np.int64)[:TRAINING_WINDOWS]
+    found = map_texts(docs, seed, draw, "windows binary", text).where(F.length("windows") > 0).toPandas()
+    windows = found.sort_values(["seed", "windows"], kind="stable")["windows"]
+    packed = np.frombuffer(b"".join(windows), dtype=np.uint8).reshape(-1, 2, WINDOW).astype(np.int64)
     return fit(packed[:, 0], packed[:, 1]) if packed[:, 1].any() else None
 
 
