@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.texts import Texts, map_texts, sampled, sum_by_document, text_chunks
+from flowcheck.llm.texts import Texts, map_texts, sum_by_document, text_chunks
 
 BUCKETS = 1 << 15
 SIZES = (2, 3)  # characters in an n-gram
-SAMPLE_ROWS = 6000  # labelled documents to learn from, at most about this many
+SAMPLE_ROWS = 1500  # labelled documents of each language to learn from, at most about this many
 UNKNOWN = "und"
 
 # Lower-case form and letter test of each character of the Basic Multilingual Plane.
@@ -60,12 +60,17 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, language: str = "lang", text: str = "text", key: str = "doc_id", rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from about ``rows`` documents whose language is known."""
-    known = sampled(docs.where(F.col(language).isNotNull()), key, rows)
+    """Learn from about ``rows`` documents of each known language; how common it is, from all of them."""
+    labelled = docs.where(F.col(language).isNotNull()).select(F.col(language).alias("language"), F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    sizes = labelled.groupBy("language").count().toPandas().set_index("language")["count"]
+    # Languages with more rows than that are thinned out by a hash; all others are taken whole.
+    large = [(name, int(rows / n * (1 << 30))) for name, n in sizes.items() if n > rows]
+    thinned = docs.sparkSession.createDataFrame(large, f"language {labelled.schema['language'].dataType.simpleString()}, below long")
+    drawn = F.pmod(F.xxhash64("key", "text", F.lit(7)), F.lit(1 << 30))
+    known = labelled.join(F.broadcast(thinned), "language", "left").where(F.col("below").isNull() | (drawn < F.col("below")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        documents: dict[str, int] = {}
         for batch in batches:
             names = np.array(batch.column(0).to_pylist(), dtype=object)
             for part, texts in text_chunks(batch.column(1)):
@@ -74,21 +79,21 @@ def train(docs: DataFrame, language: str = "lang", text: str = "text", key: str
                     own = buckets[:, first[i] : first[i + 1]].ravel()
                     counts = totals.setdefault(name, np.zeros(BUCKETS, dtype=np.int64))
                     counts += np.bincount(own, minlength=BUCKETS)
-                    documents[name] = documents.get(name, 0) + 1
         for name, counts in totals.items():
             seen = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * (len(seen) + 1)), pa.array([-1, *seen.tolist()]), pa.array([documents[name], *counts[seen].tolist()])],
+                [pa.array([name] * len(seen), pa.string()), pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())],
                 names=["language", "bucket", "n"],
             )
 
-    counted = known.select(F.col(language), F.col(text).cast("string")).mapInArrow(count, "language string, bucket long, n long")
+    counted = known.select(F.col("language").cast("string"), "text").mapInArrow(count, "language string, bucket long, n long")
     found = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(found["language"].unique())
+    sizes.index = sizes.index.map(str)
+    languages = sorted(sizes.index)
     column = {name: i for i, name in enumerate(languages)}
-    table = np.zeros((BUCKETS + 1, len(languages)))
+    table = np.zeros((BUCKETS, len(languages)))
     table[found["bucket"].to_numpy(dtype=int), found["language"].map(column).to_numpy(dtype=int)] = found["n"]
-    prior, counts = table[-1], table[:-1] + 0.1  # bucket -1 holds the number of documents
+    prior, counts = sizes[languages].to_numpy(dtype=float), table + 0.1
     return LanguageModel(languages, np.log(counts / counts.sum(0)), np.log(prior / max(prior.sum(), 1)))
 
 

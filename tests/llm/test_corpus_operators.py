@@ -97,6 +97,16 @@ def test_language_of_new_texts(spark):
     assert all(lang == ("x" if i < 100 else "y") for i, lang in found.items())
 
 
+def test_a_rare_language_is_learned_whole(spark):
+    """Five of 2005 labelled rows are in language y; at most 20 of each are learned from."""
+    small = [w[::-1] for w in WORDS]
+    rows = [(i, t, "x") for i, t in enumerate(_texts(WORDS, 2000, 17))] + [(3000 + i, t, "y") for i, t in enumerate(_texts(small, 5, 18))]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20)
+    assert model.languages == ["x", "y"] and np.exp(model.log_prior) == pytest.approx([2000 / 2005, 5 / 2005])
+    new = spark.createDataFrame(list(enumerate(_texts(small, 9, 19))), "doc_id long, text string")
+    assert {r.lang_pred for r in language_id.identify(new, model, ID).collect()} == {"y"}
+
+
 def _groups(rows, distance=2):
     prints = {}
     for key, text in rows:
