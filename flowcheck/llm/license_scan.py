@@ -2,9 +2,10 @@
 
 Every template's runs of three words are hashed and winnowed: of each few neighbouring runs
 the smallest hash is kept. An inverted index of these finds the templates that a document
-may hold and where; any five words in common are enough. Each candidate place is aligned
-with the template within a band around its diagonal, and reported if enough of the
-template's words match, with the span (code points, end exclusive).
+may hold and where; any five words in common are enough. From each fingerprint found, the
+text is aligned with the template in both directions, and reported if enough of the
+template's words match, with the span (code points, end exclusive). Long templates may have
+more words put in.
 
 Where the places of two templates overlap, the one with more matched words counts, then the
 better covered one, then the first by name. Words are runs of letters and digits, A-Z in
@@ -13,6 +14,7 @@ lower case. Null and empty texts hold no license.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from importlib import resources
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from flowcheck.llm.texts import PUNCTUATION, Taken, Texts, map_texts, word_runs
 
 RUN, NEIGHBOURS = 3, 3  # words in a fingerprint, and fingerprints of which one is kept
-BAND = 8  # words by which a notice may drift from the template
 LEAST_COVERAGE = 0.8
+LEAST_EXTRA = 8  # words that may be put into a notice, and into a long one as many as may be missing
 
 
 def default_templates() -> dict[str, str]:
@@ -43,38 +45,28 @@ def winnow(hashes: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
     return np.unique(np.arange(len(windows)) + windows.argmin(1))
 
 
-def align(template: list[int], words: list[int], start: int, band: int = BAND) -> tuple[int, int, int]:
-    """Best local alignment near the diagonal from ``start``: matched words, first word, end.
+def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int]:
+    """Best alignment of a beginning of ``template`` with one of ``words``: matched words, and words used.
 
     A match scores 1; a word that is changed, left out or put in costs 1/2.
     """
-    empty = (0.0, 0, 0, 0)  # score, matches, first word, end
-    best, above = empty, {}
-    for i, wanted in enumerate(template):
-        row: dict[int, tuple[float, int, int, int]] = {}
-        for j in range(max(0, start + i - band), min(len(words), start + i + band + 1)):
-            score, matches, first, _ = above.get(j - 1, empty)
-            if words[j] == wanted:
-                here = (score + 1, matches + 1, first if matches else j, j + 1)
-            else:
-                here = max((score - 0.5, matches, first, j + 1), _gap(above.get(j, empty)), _gap(row.get(j - 1, empty)))
-                if here[0] <= 0:
-                    continue
-            row[j] = here
-            if words[j] == wanted and here[:2] > best[:2]:
-                best = here
-        above = row
-    return best[1:]
-
-
-def _gap(cell: tuple[float, int, int, int]) -> tuple[float, int, int, int]:
-    return (cell[0] - 0.5, *cell[1:])
+    edit, match = -(1 << 20), (2 << 20) + 1  # half points, with the number of matches in the low bits
+    steps = np.arange(len(words) + 1) * edit
+    row, best, used = steps, 0, 0
+    for wanted in template:
+        new = row + edit
+        new[1:] = np.maximum(new[1:], row[:-1] + np.where(words == wanted, match, edit))
+        row = np.maximum.accumulate(new - steps) + steps
+        end = int(row.argmax())
+        if row[end] > best:
+            best, used = int(row[end]), end
+    return best & ((1 << 20) - 1), used
 
 
 @dataclass
 class TemplateIndex:
     names: list[str]
-    words: list[list[int]]
+    words: list[np.ndarray]
     hashes: np.ndarray  # kept fingerprints in order, with their templates and places
     template: np.ndarray
     place: np.ndarray
@@ -91,28 +83,32 @@ class TemplateIndex:
         flat = np.concatenate([r[k] for r, k in zip(runs, kept)])
         order = np.argsort(flat, kind="stable")
         template = np.concatenate([np.full(len(k), i) for i, k in enumerate(kept)])
-        return cls(names, [w.tolist() for w in words], flat[order], template[order], np.concatenate(kept)[order])
+        return cls(names, words, flat[order], template[order], np.concatenate(kept)[order])
 
     def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, float, int, int]]:
         """(document, template, coverage, first word, end) of every notice."""
         runs = word_runs(words, RUN)
         low = np.searchsorted(self.hashes, runs)
         hits = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == runs)
-        places = set()
+        places: dict[tuple[int, int, int], int] = {}
         for hit in hits.tolist():
             document = int(np.searchsorted(first, hit, "right")) - 1
             for entry in range(low[hit], int(np.searchsorted(self.hashes, runs[hit], "right"))):
-                # Neighbouring diagonals lead to the same alignment.
-                places.add((document, int(self.template[entry]), (hit - int(self.place[entry]) - int(first[document])) // (BAND // 2)))
+                # Fingerprints at equal distances from the template's lead to the same alignment.
+                place = int(self.place[entry])
+                key = (document, int(self.template[entry]), hit - place)
+                places[key] = min(place, places.get(key, place))
         found = []
-        for document, template, diagonal in sorted(places):
-            wanted = self.words[template]
-            begin = int(first[document]) + diagonal * (BAND // 2)
-            low_word = max(int(first[document]), begin - BAND)
-            own = words[low_word : min(int(first[document + 1]), begin + len(wanted) + 2 * BAND)].tolist()
-            matched, start, end = align(wanted, own, begin - low_word + BAND // 4)
+        for (document, template, begin), place in sorted(places.items()):
+            wanted, hit = self.words[template], begin + place
+            extra = max(LEAST_EXTRA, math.ceil((1 - LEAST_COVERAGE) * len(wanted)))
+            after = words[hit : min(int(first[document + 1]), begin + len(wanted) + extra)]
+            before = words[max(int(first[document]), begin - extra) : hit]
+            matched, end = align(wanted[place:], after)
+            more, start = align(wanted[:place][::-1], before[::-1])
+            matched += more
             if matched >= LEAST_COVERAGE * len(wanted):
-                found.append((-matched, -matched / len(wanted), template, document, low_word + start, low_word + end))
+                found.append((-matched, -matched / len(wanted), template, document, hit - start, hit + end))
         taken: dict[int, Taken] = {}
         for _, coverage, template, document, start, end in sorted(found):
             own = taken.setdefault(document, Taken())
