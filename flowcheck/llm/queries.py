@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcheck.llm import (
     decontaminate,
     language_id,
+    lexical_search,
     license_scan,
+    packing,
     personal_data,
     quality_fm,
     secret_scan,
@@ -92,3 +97,18 @@ def find_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items in every document."""
     return decontaminate.leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Place of every piece of every document in sequences of 1,024 tokens, with a checksum of its token ids.
+
+    ``vocabulary`` is a rank file; by default the byte-level one in the folder of TOKENIZER_DIR.
+    """
+    ranks = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+    pieces = packing.pieces(read_table(spark, sf_dir, "documents"), ranks, {"doc_id": "doc_id"})
+    return packing.place(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def rank_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by shared words."""
+    return lexical_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

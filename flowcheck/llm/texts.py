@@ -59,8 +59,11 @@ class Texts:
     def of(cls, values: list[str | None]) -> "Texts":
         return next(iter(text_chunks(pa.array(values, pa.string()), 1 << 62)))[1]
 
+    def encoded(self, i: int) -> bytes:
+        return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes()
+
     def text(self, i: int) -> str:
-        return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes().decode("utf-8", "replace")
+        return self.encoded(i).decode("utf-8", "replace")
 
     def words(self, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte start and end of every word, and the number of the first word of each document."""
