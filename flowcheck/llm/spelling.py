@@ -34,6 +34,7 @@ TIMES_AS_COMMON = 10  # how much more often than its variant a form occurs
 LETTERS = r"a-zÀ-ÿ"
 END = "$"
 _HELD = 200_000  # different words a task counts before it hands them on
+_ROTATED = 50_000  # words whose rotations a task makes
 
 
 def count_words(docs: DataFrame, text: str = "text", letters: int = LEAST_LETTERS) -> DataFrame:
@@ -60,21 +61,21 @@ def _counted(seen: Counter[str]) -> pa.RecordBatch:
 
 
 def rotations(words: DataFrame) -> DataFrame:
-    """Each word under the prefixes that its neighbours share.
+    """Each word, as ``prefix`` and ``letter``, under the prefixes that its neighbours share.
 
-    ``edited`` rows leave out the last character of a rotation, the others keep the whole one. Where
-    a letter is repeated, leaving out any of its repeats gives the same word: ``once`` marks the first.
+    ``letter`` is the last character of a rotation, or empty where the prefix is the whole rotation.
+    Where a letter is repeated, leaving out any of its repeats gives the same word: ``once`` marks the
+    first. The word itself is not kept, its prefix and letter hold it.
     """
     word, size, at = F.col("word"), F.length("word"), F.col("at")
     rows = words.select("word", "n", F.explode(F.sequence(F.lit(0), size)).alias("at"))
-    before, behind, letter = word.substr(F.lit(1), at), word.substr(at + 2, size), word.substr(at + 1, F.lit(1))
-    whole = F.struct(F.concat(word.substr(at + 1, size), F.lit(END), before).alias("prefix"), F.lit(False).alias("edited"), F.lit(True).alias("once"))
+    before, letter = word.substr(F.lit(1), at), word.substr(at + 1, F.lit(1))
+    whole = F.struct(F.concat(letter, word.substr(at + 2, size), F.lit(END), before).alias("prefix"), F.lit("").alias("letter"), F.lit(False).alias("once"))
     edited = F.struct(
-        F.concat(behind, F.lit(END), before).alias("prefix"), F.lit(True).alias("edited"),
+        F.concat(word.substr(at + 2, size), F.lit(END), before).alias("prefix"), letter.alias("letter"),
         ((at == 0) | (word.substr(at, F.lit(1)) != letter)).alias("once"),
     )
-    both = F.when(at < size, F.array(whole, edited)).otherwise(F.array(whole))
-    return rows.select("word", "n", F.inline(both))
+    return rows.select(F.inline(F.when(at < size, F.array(whole, edited)).otherwise(F.array(whole))), "n")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
@@ -82,14 +83,19 @@ def neighbours(words: DataFrame) -> DataFrame:
 
     Of equally common words the first in code-point order is taken.
     """
-    common = F.struct((-F.col("n")).alias("less"), "word")
-    groups = rotations(words).groupBy("prefix").agg(
-        F.count_if("edited").alias("edited"), F.count_if(F.col("edited") & F.col("once")).alias("once"),
-        F.count_if(~F.col("edited")).alias("whole"), F.min(common).alias("nearest"),
-        F.collect_list(F.struct("word", "edited", "once")).alias("members"),  # one word per letter of the alphabet at most
-    ).where(F.col("edited") + F.col("whole") > 1)
-    member = groups.select("edited", "once", "whole", "nearest", F.explode("members").alias("m"))
-    others = F.when(F.col("m.edited"), F.col("edited") - 1 + F.when(F.col("m.once"), F.col("whole")).otherwise(0)).otherwise(F.col("once"))
+    # Hardly two rotations of a task share a prefix, so they are dealt out first and combined there.
+    dealt = rotations(words.repartition(1 + words.count() // _ROTATED, "word")).repartition("prefix")
+    groups = dealt.groupBy("prefix").agg(F.collect_list(F.struct("letter", "once", "n")).alias("members")).where(F.size("members") > 1)
+    behind, before = F.substring_index("prefix", END, 1), F.substring_index("prefix", END, -1)
+    named = F.transform("members", lambda m: F.struct((-m["n"]).alias("less"), F.concat(before, m["letter"], behind).alias("word"), m["letter"] != "", m["once"]))
+    groups = groups.select(named.cast("array<struct<less:bigint, word:string, edited:boolean, once:boolean>>").alias("members"))
+    count = {flag: F.size(F.filter("members", lambda m, flag=flag: m[flag])) for flag in ("edited", "once")}
+    member = groups.select(
+        count["edited"].alias("edited"), count["once"].alias("once"), F.size("members").alias("all"),
+        F.array_min(F.transform("members", lambda m: F.struct(m["less"], m["word"]))).alias("nearest"), F.explode("members").alias("m"),
+    )
+    whole = F.when(F.col("m.once"), F.col("all") - F.col("edited")).otherwise(0)
+    others = F.when(F.col("m.edited"), F.col("edited") - 1 + whole).otherwise(F.col("once"))
     return member.groupBy(F.col("m.word").alias("word")).agg(F.sum(others).alias("n_near"), F.min("nearest").alias("nearest"))
 
 
