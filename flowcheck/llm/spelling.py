@@ -89,9 +89,9 @@ def neighbours(words: DataFrame) -> DataFrame:
     behind, before = F.substring_index("prefix", END, 1), F.substring_index("prefix", END, -1)
     named = F.transform("members", lambda m: F.struct((-m["n"]).alias("less"), F.concat(before, m["letter"], behind).alias("word"), m["letter"] != "", m["once"]))
     groups = groups.select(named.cast("array<struct<less:bigint, word:string, edited:boolean, once:boolean>>").alias("members"))
-    count = {flag: F.size(F.filter("members", lambda m, flag=flag: m[flag])) for flag in ("edited", "once")}
     member = groups.select(
-        count["edited"].alias("edited"), count["once"].alias("once"), F.size("members").alias("all"),
+        F.size(F.filter("members", lambda m: m["edited"])).alias("edited"),
+        F.size(F.filter("members", lambda m: m["once"])).alias("once"), F.size("members").alias("all"),
         F.array_min(F.transform("members", lambda m: F.struct(m["less"], m["word"]))).alias("nearest"), F.explode("members").alias("m"),
     )
     whole = F.when(F.col("m.once"), F.col("all") - F.col("edited")).otherwise(0)
