@@ -102,8 +102,9 @@ def serial_or_month_label(col: Column) -> Column:
 
 # Candidate patterns searched inside free label text, in order.
 _ISO_DATE = r"[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}"
-_NAME_DAY_YEAR = r"[A-Za-z]+\s+[0-9]{1,2}(?:st|nd|rd|th)?,?\s+[0-9]{4}"
-_DAY_NAME_YEAR = r"[0-9]{1,2}\s+[A-Za-z]+\s+[0-9]{4}"
+_NAME_DAY_YEAR = r"(?iU)[A-Za-z]+\s+[0-9]{1,2}(?:st|nd|rd|th)?,?\s+[0-9]{4}"
+_DAY_NAME_YEAR = r"(?U)[0-9]{1,2}\s+[A-Za-z]+\s+[0-9]{4}"
+DATE_LIKE_PATTERNS = (_ISO_DATE, _NAME_DAY_YEAR, _DAY_NAME_YEAR)
 # Explicit formats tried on each candidate after ISO-8601, in order.
 REPORT_DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "d MMM yyyy")
 _ISO_DATETIME = (
@@ -120,7 +121,7 @@ def _first_match(text: Column, pattern: str) -> Column:
 def _parse_candidate(candidate: Column) -> Column:
     iso_text = F.regexp_replace(candidate, "Z$", "+00:00")
     iso = F.when(candidate.rlike(_ISO_DATETIME), iso_text.try_cast("timestamp"))
-    spaced = F.regexp_replace(candidate, r"\s+", " ")
+    spaced = F.regexp_replace(candidate, r"(?U)\s+", " ")
     return F.coalesce(iso, *[F.try_to_timestamp(spaced, F.lit(fmt)) for fmt in REPORT_DATE_FORMATS])
 
 

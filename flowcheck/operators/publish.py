@@ -115,10 +115,10 @@ _DELIVERY_CONSTANTS = ("source_name", "style", "pipeline_id", "boundary_key_poin
 
 
 def key_point_capacity_groups(typed: DataFrame) -> DataFrame:
-    """Product rows per delivery, month and cleaned key point (mainline and border feeds).
+    """Product rows per delivery, month, cleaned pipeline and key point (mainline and border feeds).
 
-    Throughput sums to 0 when every value is NULL; available capacity, reason and
-    pipeline name come from the group's first row by line number, even when NULL
+    Throughput sums to 0 when every value is NULL; available capacity and reason
+    come from the group's first row by line number, even when NULL
     (``min_by`` keeps NULL values). Partial aggregation runs map-side.
     """
     kp = cleaned(F.col("key_point"))
@@ -132,13 +132,12 @@ def key_point_capacity_groups(typed: DataFrame) -> DataFrame:
         F.struct(
             F.col("available_capacity").alias("available_capacity"),
             F.col("reason_for_variance").alias("reason"),
-            F.col("pipeline").alias("pipeline"),
         ),
         F.col("line_number"),
     )
     return (
         typed.where(F.coalesce(border | mainline, F.lit(False)))
-        .groupBy("delivery_id", "date", kp.alias("key_point"), *_DELIVERY_CONSTANTS)
+        .groupBy("delivery_id", "date", cleaned(F.col("pipeline")).alias("pipeline"), kp.alias("key_point"), *_DELIVERY_CONSTANTS)
         .agg(
             F.coalesce(F.sum("throughput"), F.lit(0.0)).alias("total_throughput"),
             first.alias("first"),
@@ -148,7 +147,7 @@ def key_point_capacity_groups(typed: DataFrame) -> DataFrame:
             "delivery_id", "date", "key_point", "total_throughput",
             F.col("first.available_capacity").alias("available_capacity"),
             F.col("first.reason").alias("reason"),
-            "rows", F.col("first.pipeline").alias("pipeline"), *_DELIVERY_CONSTANTS,
+            "rows", "pipeline", *_DELIVERY_CONSTANTS,
         )
     )
 
@@ -231,7 +230,7 @@ def capacity_rows(typed: DataFrame, transformed_at: _dt.datetime | None = None)
     """Capacity per key point (mainline, border) or per system, with a fixed column order.
 
     Border feeds take committed/uncommitted from the month's 'total' row at the
-    same key point (NULL when none); mainline has no split. System feeds join the
+    same key point (NULL when none); mainline has no split and publishes no reason. System feeds join the
     point-flow total to the system row (inner join: a month missing either side
     is not published).
     """
@@ -252,7 +251,7 @@ def capacity_rows(typed: DataFrame, transformed_at: _dt.datetime | None = None)
             F.when(border, F.col("uncommitted_volumes")),
             F.col("available_capacity"),
         ),
-        clean_variance_reason(F.col("reason")).alias("reason_for_variance"),
+        F.when(border, clean_variance_reason(F.col("reason"))).alias("reason_for_variance"),
         stamp.alias("date_transformed"),
         "retrieved_at", "source_name",
     )

@@ -201,7 +201,8 @@ def _date_issues(as_of: _dt.date) -> list[Column]:
     date = F.col("_date")
     ints_ok = F.col("_ints_ok")
     month_v, year_v = F.col("_month_v"), F.col("_year_v")
-    in_range = month_v.between(1, 12) & year_v.between(1000, 9999)
+    # A number too long for any decimal is NULL here, and out of range.
+    in_range = F.coalesce(month_v.between(1, 12) & year_v.between(1000, 9999), F.lit(False))
     matches = (month_v == F.month(date)) & (year_v == F.year(date))
     ok_format = date.isNotNull()
     return [
@@ -383,8 +384,8 @@ def prior_counts(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     An as-of lookup without a range join: deliveries and history lines of a source
     are interleaved by time (a delivery sorts before a history line at the same
     instant) and a running max of (seq, total_rows) over earlier history lines is
-    taken. The partition is one source's history, which is one line per delivery,
-    not per data row.
+    taken. It runs within each month of a source; the greatest line of all months
+    before is carried in, so no task holds a source's whole history.
     """
     d = deliveries.select(
         "source_name", F.col("retrieved_at").alias("t"), F.lit(0).alias("kind"), "delivery_id",
@@ -395,12 +396,16 @@ def prior_counts(deliveries: DataFrame, history: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("delivery_id"),
         F.struct(F.col("seq").cast("bigint").alias("seq"), F.col("total_rows").cast("bigint").alias("total_rows")).alias("h"),
     )
-    w = Window.partitionBy("source_name").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    lines = d.unionByName(h).withColumn("month", F.trunc("t", "month"))
+    before = (Window.unboundedPreceding, -1)
+    months = lines.groupBy("source_name", "month").agg(F.max("h").alias("most"))
+    months = months.select(
+        "source_name", "month", F.max("most").over(Window.partitionBy("source_name").orderBy("month").rowsBetween(*before)).alias("carried")
+    )
+    w = Window.partitionBy("source_name", "month").orderBy("t", "kind").rowsBetween(*before)
     return (
-        d.unionByName(h)
-        .withColumn("prior", F.max("h").over(w))
-        .where(F.col("kind") == 0)
-        .select("delivery_id", F.col("prior.total_rows").alias("prior_rows"))
+        lines.withColumn("own", F.max("h").over(w)).where(F.col("kind") == 0).join(months, ["source_name", "month"])
+        .select("delivery_id", F.greatest("own", "carried")["total_rows"].alias("prior_rows"))
     )
 
 
@@ -473,12 +478,12 @@ def issue_counts(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
 # Typed rows for publishing
 # ---------------------------------------------------------------------------
 
-def typed_rows(accepted: DataFrame) -> DataFrame:
+def typed_rows(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast accepted rows to a fixed typed schema; never infers types.
 
     Text cells keep their value except '' becoming NULL; measures are finite
     decimals or NULL; the split columns are NULL for feeds without them. Contract
-    columns ride along for the publishing steps.
+    columns ride along for the publishing steps, and so do those named in ``keep``.
     """
     split = F.coalesce(F.col("has_volume_split"), F.lit(False))
     cols = [
@@ -505,7 +510,7 @@ def typed_rows(accepted: DataFrame) -> DataFrame:
                     "retrieved_at", "is_helper")
         if c in accepted.columns
     ]
-    return accepted.select(*cols, *extra)
+    return accepted.select(*keep, *cols, *extra)
 
 
 TYPED_COLUMNS = (

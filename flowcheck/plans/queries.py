@@ -8,11 +8,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowcheck.operators import contracts, geo
 from flowcheck.operators import facts as fac
-from flowcheck.operators import geo
 from flowcheck.operators import labels as lab
 from flowcheck.operators import lineage as lin
-from flowcheck.operators import map_layers
+from flowcheck.operators import map_layers, month_store, quarantine
 from flowcheck.operators import publish as pub
 from flowcheck.operators import reports as rep
 from flowcheck.operators import store
@@ -21,9 +21,18 @@ from flowcheck.operators import workbooks as wb
 from flowcheck.plans import refresh
 from flowcheck.sources import history as hist
 from flowcheck.sources import links
-from flowcheck.sources.tables import Inputs
+from flowcheck.sources.tables import Inputs, read_table
 from flowcheck.streaming import jobs as streaming
 
+# Contracts of sales tables, a kind of feed that has no preset: conditions that every row must meet.
+SALES_CONTRACTS = (
+    contracts.Contract("orders", ("o_orderkey",), {"status": "o_orderstatus IN ('F', 'O', 'P')", "price": "o_totalprice >= 0"}),
+    contracts.Contract("lineitem", ("l_orderkey", "l_linenumber"), {
+        "flag": "l_returnflag IN ('A', 'N', 'R')", "quantity": "l_quantity > 0", "discount": "l_discount BETWEEN 0 AND 1",
+    }),
+    contracts.Contract("customer", required=("c_phone",)),
+)
+
 
 def check_batch_structure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fatal structural problems of each throughput delivery."""
@@ -442,3 +451,24 @@ def map_month_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flow and capacity per month at located key points, and per system without a place."""
     typed = pub.typed_accepted(Inputs(spark, base_dir))
     return store.map_month_items(pub.flow_rows(typed), pub.capacity_rows(typed))
+
+
+def validate_new_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected rows of feeds without a preset, each checked by its own contract."""
+    feeds = [(contract, read_table(spark, base_dir, contract.feed)) for contract in SALES_CONTRACTS]
+    return contracts.validate_feeds(spark, feeds, os.path.join(streaming.state_root(spark), f"feeds-{uuid.uuid4().hex}"))
+
+
+def write_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """File all rejected rows by source and run, and list what the quarantine then holds."""
+    table = os.path.join(streaming.state_root(spark), f"quarantine-{uuid.uuid4().hex}")
+    rows = quarantine.rejected_rows(Inputs(spark, base_dir))
+    quarantine.file_rejected(rows, table)
+    filed = quarantine.read_quarantine(spark, table)
+    return quarantine.contents(rows.limit(0) if filed is None else filed)
+
+
+def refresh_month_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every month of flow facts, refreshed once for each month of retrieval."""
+    store_dir = os.path.join(streaming.state_root(spark), f"months-{uuid.uuid4().hex}")
+    return month_store.refresh_by_month(pub.flow_rows(pub.typed_once(Inputs(spark, base_dir))), store_dir)

@@ -25,6 +25,11 @@ def test_serials_reach_the_last_date(spark):
     assert parsed(spark, dates.serial_day, ["46261", "2958465.9", "2958466"]) == [dt.date(2026, 8, 27), dt.date(9999, 12, 31), None]
 
 
+def test_report_dates_with_any_white_space(spark):
+    texts = ["Last updated: August\u00a027th,\u2003 2026", "data of 27\u00a0August\u00a02026", "2026/8/27 (revised)", "soon"]
+    assert parsed(spark, dates.parse_report_date, texts) == [dt.datetime(2026, 8, 27)] * 3 + [None]
+
+
 def test_rail_header_names(spark):
     names = ["Share (%)", "Volume\n(m\u00b3 per day)", "Volume (m\u00b3 per day)"]
     assert parsed(spark, rail_header_name, names) == ["share_%", "volume_m3_per_day", "volume_m3_per_day"]

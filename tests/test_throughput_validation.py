@@ -41,6 +41,7 @@ def test_lines_of_one_file(spark, lines, broken):
     (dict(month="x"), ["month_year_type"]),
     (dict(month=" +8 "), []),
     (dict(month="13"), ["month_year_range"]),
+    (dict(month="8" * 40), ["month_year_range"]),
     (dict(date="2026-08-01\n"), ["date_format"]),
     (dict(date="0000-08-01", year="0"), ["date_format"]),
     (dict(month="7"), ["month_year_match"]),
@@ -110,6 +111,22 @@ def test_accepted_and_quarantined_partition_the_rows(spark):
     assert acc == {2} and rej == {3: ["product"]}
 
 
+def test_row_count_drift_carries_counts_over_months(spark):
+    import datetime as dt
+
+    def line(seq, source, day, rows):
+        return seq, f'{{"source_name": "{source}", "retrieved_at": "{day}T00:00:00+00:00", "total_rows": {rows}}}'
+
+    history = [
+        line(9, "trunk", "2026-05-02", 4), line(3, "trunk", "2026-06-30", 70), line(5, "trunk", "2026-08-01", 80),
+        line(7, "ridge", "2026-07-01", 1), line(8, "trunk", "2026-08-20", 90), line(12, "trunk", "2026-08-20", 0),
+    ]
+    days = [(1, 5, 1), (2, 5, 3), (3, 7, 9), (4, 8, 20), (5, 8, 21), (6, 9, 1)]
+    deliveries = [delivery(n, "trunk", False, when=dt.datetime(2026, month, day)) for n, month, day in days]
+    found = tp.row_count_drift(make_inputs(spark, deliveries, [], history=history)).collect()
+    assert {r.delivery_id: r.prior_rows for r in found} == {1: None, 2: 4, 3: 4, 4: 4, 5: 0, 6: 0}
+
+
 def test_row_count_drift_uses_prior_history_only(spark):
     import datetime as dt
 

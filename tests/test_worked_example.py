@@ -101,6 +101,7 @@ def test_capacity_rows(example):
     assert enb_jan.total_throughput_m3_d == pytest.approx(400000)
     assert enb_jan.available_capacity_m3_d == pytest.approx(500000)  # first row by line, not 450
     assert enb_jan.committed_volume_m3_d is None
+    assert enb_jan.reason_for_variance is None  # its first row has one, but only the other styles publish it
     assert enb_jan.reported_available_capacity_utilization == pytest.approx(0.8)
 
     key_jan = got[(dt.date(2025, 1, 1), "merrow_crossing")]
