@@ -141,13 +141,14 @@ def key_point_capacity_groups(typed: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.sum("throughput"), F.lit(0.0)).alias("total_throughput"),
             first.alias("first"),
+            F.min("line_number").alias("source_row"),
             F.count(F.lit(1)).alias("rows"),
         )
         .select(
             "delivery_id", "date", "key_point", "total_throughput",
             F.col("first.available_capacity").alias("available_capacity"),
             F.col("first.reason").alias("reason"),
-            "rows", "pipeline", *_DELIVERY_CONSTANTS,
+            "rows", "pipeline", "source_row", *_DELIVERY_CONSTANTS,
         )
     )
 
@@ -182,7 +183,7 @@ def system_total_flow(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
 def system_rows(typed: DataFrame) -> DataFrame:
     return typed.where((F.col("style") == "system") & (normalized(F.col("key_point")) == "system")).select(
         "delivery_id", "date", "committed_volumes", "uncommitted_volumes", "available_capacity",
-        F.col("reason_for_variance").alias("reason"), "pipeline", *_DELIVERY_CONSTANTS,
+        F.col("reason_for_variance").alias("reason"), "pipeline", F.col("line_number").alias("source_row"), *_DELIVERY_CONSTANTS,
     )
 
 
@@ -232,7 +233,7 @@ def capacity_rows(typed: DataFrame, transformed_at: _dt.datetime | None = None)
     Border feeds take committed/uncommitted from the month's 'total' row at the
     same key point (NULL when none); mainline has no split and publishes no reason. System feeds join the
     point-flow total to the system row (inner join: a month missing either side
-    is not published).
+    is not published). ``source_row`` is the line whose available capacity was taken.
     """
     stamp = _stamp(transformed_at)
     groups = key_point_capacity_groups(typed)
@@ -253,7 +254,7 @@ def capacity_rows(typed: DataFrame, transformed_at: _dt.datetime | None = None)
         ),
         F.when(border, clean_variance_reason(F.col("reason"))).alias("reason_for_variance"),
         stamp.alias("date_transformed"),
-        "retrieved_at", "source_name",
+        "retrieved_at", "source_name", "source_row",
     )
     system = system_point_totals(typed).join(system_rows(typed), ["delivery_id", "date"], "inner")
     system_capacity = system.select(
@@ -267,7 +268,7 @@ def capacity_rows(typed: DataFrame, transformed_at: _dt.datetime | None = None)
         ),
         clean_variance_reason(F.col("reason")).alias("reason_for_variance"),
         stamp.alias("date_transformed"),
-        "retrieved_at", "source_name",
+        "retrieved_at", "source_name", "source_row",
     )
     return key_point_capacity.unionByName(system_capacity)
 

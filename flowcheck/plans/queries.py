@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowcheck.operators import contracts, geo
+from flowcheck.operators import audit, contracts, geo
 from flowcheck.operators import facts as fac
 from flowcheck.operators import labels as lab
 from flowcheck.operators import lineage as lin
@@ -472,3 +472,22 @@ def refresh_month_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of every month of flow facts, refreshed once for each month of retrieval."""
     store_dir = os.path.join(streaming.state_root(spark), f"months-{uuid.uuid4().hex}")
     return month_store.refresh_by_month(pub.flow_rows(pub.typed_once(Inputs(spark, base_dir))), store_dir)
+
+
+def trace_published_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current published value with the file, run, row and cell text it came from."""
+    return store.trace_values(Inputs(spark, base_dir))
+
+
+def withdraw_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Withdraw the last sound delivery of each source from the store; what its values were and what replaces them."""
+    table = os.path.join(streaming.state_root(spark), f"store-{uuid.uuid4().hex}")
+    return store.withdraw_latest(Inputs(spark, base_dir), table)
+
+
+def audit_published_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, months and stray line breaks that each good delivery has in the tables written by a full refresh."""
+    out_dir = os.path.join(streaming.state_root(spark), f"refresh-{uuid.uuid4().hex}")
+    refresh.refresh(spark, base_dir, out_dir)
+    written = {name: refresh.published(spark, out_dir, name) for name in ("validation_summary", *audit.AUDITED)}
+    return audit.audit_tables(written.pop("validation_summary"), written)
