@@ -12,7 +12,8 @@ fifth of the item's words. The search has three steps:
   with high probability.
 * Looked-up pairs are verified with the exact edit distance.
 
-Words are runs of letters and digits, A-Z in lower case. Items with fewer than five words
+Words are runs of letters and digits, A-Z in lower case, and single characters in scripts
+without spaces between words. Items with fewer than five words
 are not searched for: they would match ordinary text. Null and empty texts hold nothing;
 repeated items and repeated rows are each reported.
 """
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.texts import PUNCTUATION, Texts, map_texts, mix, word_runs
+from flowcheck.llm.texts import Texts, map_texts, mix, word_runs
 
 CHANGED = 0.2  # share of an item's words that may be edited
 LEAST_WORDS = 5
@@ -85,7 +86,7 @@ class ItemIndex:
     @classmethod
     def of(cls, items: list[tuple[str, str | None]]) -> "ItemIndex":
         texts = Texts.of([text for _, text in items]) if items else Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64))
-        starts, ends, first = texts.words(PUNCTUATION)
+        starts, ends, first = texts.loose_words()
         hashes = texts.hashes(starts, ends)
         kept = [(name, hashes[a:b]) for (name, _), a, b in zip(items, first, first[1:]) if b - a >= LEAST_WORDS]
         names, words = [n for n, _ in kept], [w for _, w in kept]
@@ -178,7 +179,7 @@ def find_items(docs: DataFrame, index: ItemIndex, keep: dict[str, Column | str],
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def work(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
-        starts, ends, first = texts.words(PUNCTUATION)
+        starts, ends, first = texts.loose_words()
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for document, item, similarity, begin, end in shared.value.matches(texts.hashes(starts, ends), first):
             place = texts.characters(np.array([document] * 2), np.array([starts[begin], ends[end - 1]])).tolist()

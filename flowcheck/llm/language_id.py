@@ -49,10 +49,13 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         letter[i] = chr(codes[i]).isalpha()
     codes = np.where(codes < len(_LOWER), _LOWER[plain], codes)
     codes = np.where(letter, codes, np.uint32(32))  # digits and signs tell nothing: they count as a space
-    padded = np.concatenate([codes, np.full(max(SIZES), 32, dtype=np.uint32)])
+    # Spaces behind each document keep its last n-grams from reading into the next one.
+    place = np.arange(len(codes)) + np.repeat(np.arange(len(texts)), np.diff(first)) * max(SIZES)
+    padded = np.full(len(codes) + (len(texts) + 1) * max(SIZES), 32, dtype=np.uint32)
+    padded[place] = codes
     buckets, rolled = [], np.zeros(len(codes), dtype=np.uint32)
     for n in range(1, max(SIZES) + 1):
-        rolled = (rolled + padded[n - 1 : n - 1 + len(codes)]) * np.uint32(0x9E3779B1)
+        rolled = (rolled + padded[place + n - 1]) * np.uint32(0x9E3779B1)
         if n in SIZES:
             mixed = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x85EBCA77 + 2 * n)
             buckets.append(mixed >> np.uint32(17))

@@ -7,6 +7,10 @@ text is aligned with the template in both directions, and reported if enough of
 template's words match, with the span (code points, end exclusive). Long templates may have
 more words put in.
 
+Versions and conditions tell licenses apart that are otherwise worded alike, so the numbers and
+such words as "lesser" or "nd" in the span must be those of the template: a license is named
+rightly or not at all.
+
 Where the places of two templates overlap, the one with more matched words counts, then the
 better covered one, then the first by name. Words are runs of letters and digits, A-Z in
 lower case. Null and empty texts hold no license.
@@ -28,6 +32,8 @@ from flowcheck.llm.texts import PUNCTUATION, Taken, Texts, map_texts, word_runs
 
 RUN, NEIGHBOURS = 3, 3  # words in a fingerprint, and fingerprints of which one is kept
 LEAST_COVERAGE = 0.8
+# Words that, like numbers, make another license of the same text.
+TELLING = "lesser library affero nc nd sa noncommercial noderivatives noderivs sharealike".split()
 LEAST_EXTRA = 8  # words that may be put into a notice, and into a long one as many as may be missing
 
 
@@ -70,6 +76,7 @@ class TemplateIndex:
     hashes: np.ndarray  # kept fingerprints in order, with their templates and places
     template: np.ndarray
     place: np.ndarray
+    telling: np.ndarray
 
     @classmethod
     def of(cls, templates: dict[str, str]) -> "TemplateIndex":
@@ -83,7 +90,12 @@ class TemplateIndex:
         flat = np.concatenate([r[k] for r, k in zip(runs, kept)])
         order = np.argsort(flat, kind="stable")
         template = np.concatenate([np.full(len(k), i) for i, k in enumerate(kept)])
-        return cls(names, words, flat[order], template[order], np.concatenate(kept)[order])
+        told = Texts.of([" ".join([*TELLING, *map(str, range(100))])])
+        telling = told.hashes(*told.words(PUNCTUATION)[:2])
+        return cls(names, words, flat[order], template[order], np.concatenate(kept)[order], telling)
+
+    def told(self, words: np.ndarray) -> set[int]:
+        return set(words[np.isin(words, self.telling)].tolist())
 
     def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, float, int, int]]:
         """(document, template, coverage, first word, end) of every notice."""
@@ -107,7 +119,7 @@ class TemplateIndex:
             matched, end = align(wanted[place:], after)
             more, start = align(wanted[:place][::-1], before[::-1])
             matched += more
-            if matched >= LEAST_COVERAGE * len(wanted):
+            if matched >= LEAST_COVERAGE * len(wanted) and self.told(words[hit - start : hit + end]) == self.told(wanted):
                 found.append((-matched, -matched / len(wanted), template, document, hit - start, hit + end))
         taken: dict[int, Taken] = {}
         for _, coverage, template, document, start, end in sorted(found):

@@ -5,8 +5,8 @@ that follows a credential word ("pwd", "passphrase", "bearer", ...) is reported
 could hardly have chosen it: the cheapest way to guess it is found by dynamic programming
 over segments that are common words, dates, repeats, keyboard walks or brute force. The
 scheme of an HTTP credential ("Bearer", "Basic", "Token") may stand before the value, and
-"bearer" needs no colon. As ordinary words often follow these, a value counts there only if
-it has a digit or a capital after a small letter.
+"bearer" needs no colon. As ordinary words often follow all of these ("the private key is
+required"), a value in context counts only if it has a digit or a capital after a small letter.
 
 Spans are in code points, end exclusive. Null and empty texts have none. A pattern's
 matches do not overlap each other; ``context`` spans never overlap a pattern's span.
@@ -34,10 +34,10 @@ _VALUE = r"""([^\s"']{6,})"""
 _NO_WORD = r"""(?=[^\s"']*(?-i:[0-9]|[a-z][A-Z]))"""
 
 
-def _context(after_scheme: str) -> str:
-    """Pattern of a credential word and its value, which matches ``after_scheme`` too if a scheme is named."""
-    schemed = rf"""\s+["']?{after_scheme}{_VALUE}"""
-    return rf"""(?:{_WORDS}["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?(?:(?:bearer|basic|token){schemed}|{_VALUE})|bearer{schemed})"""
+def _context(looks: str) -> str:
+    """Pattern of a credential word and its value, which ``looks`` like that too."""
+    schemed, plain = rf"""\s+["']?{looks}{_VALUE}""", f"{looks}{_VALUE}"
+    return rf"""(?:{_WORDS}["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?(?:(?:bearer|basic|token){schemed}|{plain})|bearer{schemed})"""
 
 
 LEAST_GUESSES = 9.0  # powers of ten from which a value in context counts as a secret

@@ -77,6 +77,32 @@ class Texts:
         starts = np.flatnonzero(begins)
         return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, self.offsets)
 
+    def loose_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words between ASCII signs, as ``words`` gives them.
+
+        Scripts that put no spaces between words (Chinese, Japanese, Thai, Lao, Khmer, Burmese) have
+        a word per character.
+        """
+        starts, ends, first = self.words(PUNCTUATION)
+        lead, second = self.data[:-2], self.data[1:-1]
+        alone = (lead >= 0xE3) & (lead <= 0xE9)
+        alone |= (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+        alone |= (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+        cuts = np.flatnonzero(alone)
+        if not len(cuts):
+            return starts, ends, first
+        # A character of three bytes ends what stands before it, and what stands behind it begins anew.
+        inside = ~PUNCTUATION[self.data]
+        begins, stops = np.zeros(len(self.data) + 1, dtype=bool), np.zeros(len(self.data) + 1, dtype=bool)
+        begins[starts] = stops[ends] = True
+        begins[cuts] = stops[cuts + 3] = True
+        follows = cuts[(cuts + 3 < len(self.data))] + 3
+        begins[follows] |= inside[follows]
+        precedes = cuts[cuts > 0]
+        stops[precedes] |= inside[precedes - 1]
+        starts = np.flatnonzero(begins)
+        return starts, np.flatnonzero(stops), np.searchsorted(starts, self.offsets)
+
     @cached_property
     def _sums(self) -> np.ndarray:
         powers, _ = _power_tables(len(self.data) + 1)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcheck.llm.texts import PUNCTUATION, Texts, map_texts, sum_by_document
+from flowcheck.llm.texts import Texts, map_texts, sum_by_document
 
 BITS = 18
 BEGINNINGS = (4, 5)  # bytes of a word's beginning that count as features of their own
@@ -34,6 +34,7 @@ STEPS = 25
 LEAST_DOCUMENTS = 3  # different toxic training documents a marked feature must occur in
 SKETCH = 8  # smallest feature hashes by which near copies are known
 BY_CHANCE = 1.0  # features that may be marked by chance, on average
+STRONGEST = 4  # words that make a document's score
 KEEPS_TO = 25.0  # times a marked feature is likelier in toxic documents than in others
 
 
@@ -45,7 +46,7 @@ class ToxicField:
     mark: float  # what having a marked feature adds
     transition: np.ndarray  # 2 x 2 factors, from one word's tag to the next one's
     start: np.ndarray
-    slope: float  # from the sum of squared marginals to a document's score
+    slope: float  # from the strongest marginals to a document's score
     offset: float
 
     def marginals(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -130,6 +131,17 @@ def _marginals(log_odds: np.ndarray, transition: np.ndarray, start: np.ndarray,
     return joint[:, 1] / joint.sum(1), (pairs / pairs.sum((1, 2), keepdims=True)).sum(0)
 
 
+def strongest(probability: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of the squares of each document's highest marginals.
+
+    All words together would add up to a toxic text wherever a clean one is long enough.
+    """
+    document = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    order = np.lexsort((-probability, document))
+    rank = np.arange(len(order)) - np.repeat(first[:-1], np.diff(first))
+    return sum_by_document(np.where(rank < STRONGEST, probability[order] ** 2, 0.0), first)
+
+
 def train(labelled: DataFrame, label: str, text: str = "text") -> ToxicField:
     """Derive word labels from document labels, then fit the field to the labelled words.
 
@@ -137,7 +149,7 @@ def train(labelled: DataFrame, label: str, text: str = "text") -> ToxicField:
     """
 
     def hashed(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
-        starts, ends, first = texts.words(PUNCTUATION)
+        starts, ends, first = texts.loose_words()
         features = _features(texts, starts, ends).astype(np.int32)
         return {"features": pa.array([features[a:b].tobytes() for a, b in zip(first, first[1:])])}
 
@@ -218,7 +230,7 @@ def _fit(rows: pd.DataFrame) -> ToxicField:
         pair_squares += slope**2
         change += 0.9 * slope / np.sqrt(pair_squares)
         field.transition = begun * np.exp(change)
-    expected = np.log(sum_by_document(field.marginals(features, first) ** 2, first) + 0.02)
+    expected = np.log(strongest(field.marginals(features, first), first) + 0.02)
     for _ in range(300):  # two numbers, fitted with equal weight for both classes
         error = toxic - 1 / (1 + np.exp(-(field.offset + field.slope * expected)))
         error = np.where(toxic, error / toxic.sum(), error / (~toxic).sum())
@@ -232,7 +244,7 @@ def score(docs: DataFrame, field: ToxicField, keep: dict[str, Column | str], tex
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def work(texts: Texts, _: pa.RecordBatch) -> dict[str, object]:
-        starts, ends, first = texts.words(PUNCTUATION)
+        starts, ends, first = texts.loose_words()
         probability = shared.value.marginals(_features(texts, starts, ends), first)
         hit = np.flatnonzero(probability >= 0.5)
         document = np.searchsorted(first, hit, "right") - 1
@@ -246,7 +258,7 @@ def score(docs: DataFrame, field: ToxicField, keep: dict[str, Column | str], tex
         for i, a, b in zip(owner, low, high):
             spans[i].append(f"{a}:{b}")
         return {
-            "score": shared.value.document_score(sum_by_document(probability**2, first)),
+            "score": shared.value.document_score(strongest(probability, first)),
             "n_toxic_spans": np.array([len(s) for s in spans], dtype=np.int64),
             "toxic_spans": pa.array([",".join(s) for s in spans], pa.string()),
         }
