@@ -8,11 +8,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowcheck.operators import audit, contracts, geo
+from flowcheck.operators import audit, centerlines, contracts, geo
 from flowcheck.operators import facts as fac
 from flowcheck.operators import labels as lab
 from flowcheck.operators import lineage as lin
 from flowcheck.operators import map_layers, month_store, quarantine
+from flowcheck.operators import map_tiles as tiles
 from flowcheck.operators import publish as pub
 from flowcheck.operators import reports as rep
 from flowcheck.operators import store
@@ -389,6 +390,20 @@ def publish_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
     return map_layers.publish_geometry(Inputs(spark, base_dir), os.path.join(streaming.state_root(spark), f"map-{uuid.uuid4().hex}"))
 
 
+def map_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut sound map features into web-map tiles; returns which feature lies in which tile."""
+    inputs = Inputs(spark, base_dir)
+    features = map_layers.checked_features(inputs.geo_layers, inputs.pipeline_sources)
+    return tiles.map_tiles(features, os.path.join(streaming.state_root(spark), f"tiles-{uuid.uuid4().hex}"))
+
+
+def derive_centerlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Centerline of every sound corridor polygon, written apart from the delivered geometry."""
+    inputs = Inputs(spark, base_dir)
+    features = map_layers.checked_features(inputs.geo_layers, inputs.pipeline_sources)
+    return centerlines.derive_centerlines(features, os.path.join(streaming.state_root(spark), f"centerlines-{uuid.uuid4().hex}"))
+
+
 def match_key_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance of each reported key-point location to its pipeline's facilities and corridor."""
     return map_layers.match_key_points(Inputs(spark, base_dir))
