@@ -211,6 +211,14 @@ def capacity_join_violations(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFra
     return join_violations(typed_accepted(inputs, as_of))
 
 
+def one_per_key(df: DataFrame, keys: list[str], join: str) -> DataFrame:
+    """The rows of one side of a join; the job fails where a key repeats, before anything is published."""
+    told = F.concat(F.lit(f"{join} join key repeats: "), F.to_json(F.struct(*keys)))
+    row = F.any_value(F.struct(*[c for c in df.columns if c not in keys]))
+    checked = F.when(F.count(F.lit(1)) == 1, row).otherwise(F.raise_error(told))
+    return df.groupBy(*keys).agg(checked.alias("_row")).select(*keys, "_row.*")
+
+
 def _capacity_measures(total: Column, committed: Column, uncommitted: Column, available: Column) -> list[Column]:
     total_m3 = thousand_m3_to_m3(total)
     available_m3 = thousand_m3_to_m3(available)
@@ -234,10 +242,11 @@ def capacity_rows(typed: DataFrame, transformed_at: _dt.datetime | None = None)
     same key point (NULL when none); mainline has no split and publishes no reason. System feeds join the
     point-flow total to the system row (inner join: a month missing either side
     is not published). ``source_row`` is the line whose available capacity was taken.
+    A repeated join key would publish a month twice, so it fails the job; ``join_violations`` lists them.
     """
     stamp = _stamp(transformed_at)
     groups = key_point_capacity_groups(typed)
-    totals = border_total_rows(typed)
+    totals = one_per_key(border_total_rows(typed), ["delivery_id", "date", "key_point"], "border_total")
     kp_side = groups.join(totals, ["delivery_id", "date", "key_point"], "left")
     border = F.col("style") == "border"
     key_point_capacity = kp_side.select(
@@ -256,7 +265,8 @@ def capacity_rows(typed: DataFrame, transformed_at: _dt.datetime | None = None)
         stamp.alias("date_transformed"),
         "retrieved_at", "source_name", "source_row",
     )
-    system = system_point_totals(typed).join(system_rows(typed), ["delivery_id", "date"], "inner")
+    system_sides = one_per_key(system_rows(typed), ["delivery_id", "date"], "system")
+    system = system_point_totals(typed).join(system_sides, ["delivery_id", "date"], "inner")
     system_capacity = system.select(
         "delivery_id", "date", "pipeline_id",
         F.lit("system").alias("capacity_basis_standard"),

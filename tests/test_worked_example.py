@@ -123,6 +123,15 @@ def test_no_join_violations_and_consistent_system_totals(example):
     assert len(rows) == 1 and rows[0].consistent
 
 
+@pytest.mark.parametrize("join,repeated", [("border_total", "product = 'total'"), ("system", "delivery_id = 3 AND key_point = 'system'")])
+def test_a_repeated_join_key_stops_the_capacity_table(example, join, repeated):
+    typed = publish.typed_accepted(example)
+    typed = typed.unionByName(typed.where(repeated))
+    assert [(r.join, r.side, r.occurrences) for r in publish.join_violations(typed).collect()] == [(join, "right", 2)]
+    with pytest.raises(Exception, match=f"{join} join key repeats"):
+        publish.capacity_rows(typed).collect()
+
+
 def test_system_capacity_never_on_a_key_point(example):
     flow = publish.flow_table(example)
     assert flow.where("key_point_standard = 'system'").count() == 0
