@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from flowcheck.llm.storage import settled
 
-QUERY_BLOCK, BLOCK = 512, 4096
-MEETINGS = 8  # pairs of blocks per task
+QUERY_BLOCK, BLOCK = 8192, 4096
+SLICE = 512  # queries of a block that are scored at a time
 LISTS = 4
 SCALE = 64
 _BOUND = 2.0**31
@@ -76,6 +76,14 @@ def _partial_scores(queries: np.ndarray, candidates: np.ndarray) -> list[np.ndar
     return [queries[:, a:b].astype(kind) @ candidates[:, a:b].astype(kind).T for a, b in zip(edges, edges[1:])]
 
 
+def _slices(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Query ids, candidate ids and partial scores of a meeting, for a bounded number of queries at a time."""
+    asked, wanted = _unpack(row["query_ids"], row["query_values"], row["width"])
+    ids, rows = _unpack(row["ids"], row["values"], row["width"])
+    for i in range(0, len(asked), SLICE):
+        yield asked[i : i + SLICE], ids, _partial_scores(wanted[i : i + SLICE], rows)
+
+
 def _best(score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k best scores, ties to the smaller id."""
     if len(score) > k:
@@ -89,7 +97,8 @@ def _best(score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Return (query_id, rank, ``key``, score): the ``k`` best rows of ``vectors`` for every row of ``queries``.
 
-    Every block of queries meets every block of vectors once per phase, as tasks of equal size.
+    Every block of queries meets every block of vectors once per phase, each meeting a task of its own.
+    Vectors travel once per block of queries, so these blocks are large.
     """
     queries = queries.groupBy(key).agg(F.min(vector).alias(vector))
     held = settled(blocks(vectors, key, vector, BLOCK).withColumn("block", F.monotonically_increasing_id()))
@@ -97,22 +106,21 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     asked = settled(asked.select("query_block", "width", F.col("ids").alias("query_ids"), F.col("values").alias("query_values")))
     # A stated query set against all rows, block by block; only block numbers meet here.
     meetings = settled(asked.select("query_block", "width").join(held.select("block", "width"), "width").drop("width"))
-    tasks = max(1, math.ceil(meetings.count() / MEETINGS))
+    tasks = max(1, meetings.count())
 
     def meet(found: DataFrame) -> DataFrame:
         return found.join(asked.drop("width"), "query_block").join(held, "block").repartition(tasks)
 
     def local_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            asked_ids, wanted = _unpack(row["query_ids"], row["query_values"], row["width"])
-            ids, rows = _unpack(row["ids"], row["values"], row["width"])
-            total = sum(_partial_scores(wanted, rows))
             out_id, out_score = [], []
-            for i, own in enumerate(asked_ids):
-                others = total[i][ids != own]
-                top = np.partition(others, len(others) - k)[-k:] if len(others) > k else others
-                out_id.append(np.full(len(top), own))
-                out_score.append(top.astype(np.int64))
+            for asked_ids, ids, parts in _slices(row):
+                total = sum(parts)
+                for i, own in enumerate(asked_ids):
+                    others = total[i][ids != own]
+                    top = np.partition(others, len(others) - k)[-k:] if len(others) > k else others
+                    out_id.append(np.full(len(top), own))
+                    out_score.append(top.astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(sum(map(len, out_id)), row["query_block"])), pa.array(np.concatenate(out_id)), pa.array(np.concatenate(out_score))],
                 names=["query_block", "query_id", "score"],
@@ -126,24 +134,21 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
 
     def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            asked_ids, wanted = _unpack(row["query_ids"], row["query_values"], row["width"])
-            ids, rows = _unpack(row["ids"], row["values"], row["width"])
-            parts = _partial_scores(wanted, rows)
             cutoff = dict(row["cutoffs"] or [])
             out = [[np.zeros(0, dtype=np.int64)] * 3]
-            for i, own in enumerate(asked_ids):
-                least = cutoff.get(int(own))
-                entries = np.flatnonzero(ids != own) if least is None else None
-                if entries is None:
-                    reached = parts[0][i] >= least / LISTS
-                    for part in parts[1:]:
-                        reached |= part[i] >= least / LISTS
-                    entries = np.flatnonzero(reached & (ids != own))
-                score = sum(part[i][entries] for part in parts).astype(np.int64)
-                if least is not None:
-                    entries, score = entries[score >= least], score[score >= least]
-                best = _best(score, ids[entries], k)
-                out.append([np.full(len(best), own), ids[entries][best], score[best]])
+            for asked_ids, ids, parts in _slices(row):
+                for i, own in enumerate(asked_ids):
+                    least = cutoff.get(int(own))
+                    if least is None:
+                        entries = np.flatnonzero(ids != own)
+                    else:
+                        reached = np.logical_or.reduce([part[i] >= least / LISTS for part in parts])
+                        entries = np.flatnonzero(reached & (ids != own))
+                    score = sum(part[i][entries] for part in parts).astype(np.int64)
+                    if least is not None:
+                        entries, score = entries[score >= least], score[score >= least]
+                    best = _best(score, ids[entries], k)
+                    out.append([np.full(len(best), own), ids[entries][best], score[best]])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], names=["query_id", "found", "score"])
 
     second = meet(meetings.join(sent, "query_block", "left")).mapInArrow(sufficient, "query_id long, found long, score long")

@@ -135,6 +135,7 @@ def test_near_duplicate_groups(spark, monkeypatch, paired):
 def test_search_equals_sorting_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "BLOCK", 16)
     monkeypatch.setattr(topk_search, "QUERY_BLOCK", 4)
+    monkeypatch.setattr(topk_search, "SLICE", 3)
     random_ = np.random.default_rng(5)
     vectors = {i: random_.normal(size=8).round(1).tolist() for i in range(70)}
     vectors |= {i: vectors[1] for i in range(70, 100)}  # ties
