@@ -65,6 +65,14 @@ def test_gaps_lie_between_months_with_a_value(spark):
     assert [(r.gap_start, r.gap_end, r.months) for r in found] == [(day(3), day(4), 2), (day(7), day(7), 1)]
 
 
+def test_reconciling_counts_missing_and_repeated_values(spark):
+    schema = ", ".join(f"{c} {'date' if c == 'month' else 'string'}" for c in store.STORE_KEY)
+    rows = [("flow", day(m), "p", None, "oil", None) for m in (1, 2, 3)] + [("rail", day(1), None, None, None, None)]
+    older = ("flow", day(9), "p", None, "oil", None)
+    loaded, held = spark.createDataFrame([*rows, rows[0]], schema), spark.createDataFrame([older, rows[0], rows[1], rows[1], rows[3]], schema)
+    assert sorted(tuple(r) for r in store.reconcile(loaded, held).collect()) == [("flow", 3, 1, 1), ("rail", 1, 0, 0)]
+
+
 def test_system_capacity_never_stands_on_a_key_point(spark):
     flows = [flow(1.0, 1, key_point="gull_quay"), flow(None, 1, key_point="gull_quay", product="gas", place=(None, None)), flow(None, 1, key_point="bay")]
     capacity = [
