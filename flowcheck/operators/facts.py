@@ -92,7 +92,7 @@ def export_flow(facts: DataFrame, table: str) -> None:
 
 
 def upsert_flow_facts(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
-    return flow_fact_rows(publish.flow_rows(publish.typed_accepted(inputs, as_of)))
+    return flow_fact_rows(publish.flow_rows(publish.typed_once(inputs, as_of)))
 
 
 def upsert_capacity_facts(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
