@@ -14,7 +14,7 @@ from flowcheck.functions.text import cleaned
 from flowcheck.operators import facts, publish
 from flowcheck.operators import throughput as tp
 from flowcheck.operators import workbooks as wb
-from flowcheck.session import AS_OF
+from flowcheck.session import AS_OF, reuse
 from flowcheck.sources.tables import Inputs, memoized
 
 SUMMARY_COLUMNS = (
@@ -149,17 +149,17 @@ def production_vs_takeaway(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame
 def key_point_location_audit(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Distinct locations per feed key point and the other key points sharing one.
 
-    Sharing is found by grouping distinct locations (not by a self-join), so the
-    work follows the number of distinct (key point, location) pairs.
+    Rows are read once, for their distinct (key point, location) pairs; these alone are kept and
+    grouped, not joined to themselves.
     """
-    typed = publish.typed_accepted(inputs, as_of).where(~F.col("is_helper"))
+    typed = publish.typed_once(inputs, as_of).where(~F.col("is_helper"))
     rows = typed.select("source_name", cleaned(F.col("key_point")).alias("key_point"), "latitude", "longitude")
-    spans = rows.groupBy("source_name", "key_point").agg(
-        F.count_distinct(F.struct("latitude", "longitude")).alias("location_count"),
+    places = reuse(rows.distinct())
+    spans = places.groupBy("source_name", "key_point").agg(
+        F.count(F.lit(1)).alias("location_count"),
         F.min("latitude").alias("min_latitude"), F.max("latitude").alias("max_latitude"),
         F.min("longitude").alias("min_longitude"), F.max("longitude").alias("max_longitude"),
     )
-    places = rows.select("source_name", "key_point", "latitude", "longitude").distinct()
     at_place = places.groupBy("source_name", "latitude", "longitude").agg(F.collect_set("key_point").alias("kps"))
     shared = (
         places.join(at_place, ["source_name", "latitude", "longitude"], "left")
