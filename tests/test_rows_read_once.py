@@ -9,6 +9,7 @@ from tests.builders import delivery, make_inputs, raw_row, sound_cells
 
 @pytest.mark.parametrize("job, expected", [
     (publish.capacity_by_key_point, 1), (publish.system_total_flow, 0), (facts.upsert_flow_facts, 1), (reports.key_point_location_audit, 1),
+    (tp.accepted_throughput_rows, 1), (tp.quarantine_rows, 2),
 ])
 def test_no_copy_is_kept(spark, monkeypatch, job, expected):
     lines = [raw_row(1, 2, **sound_cells()), *[raw_row(1, line, **sound_cells(product="domestic light")) for line in (3, 4)]]
