@@ -46,14 +46,15 @@ def _run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(state_root(spark), f"{name}-{_dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}")
 
 
-def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, base_dir: str, name: str, most: tuple[str, str] = ("maxFilesPerTrigger", "1")) -> DataFrame:
+    """A landed table as a stream whose micro-batches hold at most so many files or bytes."""
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     landed = spark.read.parquet(path)
     if any(not file.endswith(f"/{name}.parquet") for file in landed.inputFiles()):
-        return spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", max_files).parquet(path)
+        return spark.readStream.schema(landed.schema).option(*most).parquet(path)
     # A table landed as one file: watch its folder for files of that name.
     return (
-        spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", max_files)
+        spark.readStream.schema(landed.schema).option(*most)
         .option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     )
 
@@ -113,11 +114,11 @@ def stream_row_count_history(spark: SparkSession, base_dir: str, run_dir: str |
     return spark.read.parquet(sink).select("delivery_id", "source_name", "total_rows", "prior_rows", "decreased")
 
 
-def _delivery_scoped(spark: SparkSession, base_dir: str, run_dir: str, compute, name: str) -> str:
+def _delivery_scoped(spark: SparkSession, base_dir: str, run_dir: str, compute, name: str) -> DataFrame:
     """Land arriving lines, then recompute ``compute(inputs)`` for the deliveries they touch.
 
-    Results are written partitioned by delivery with dynamic partition overwrite,
-    so each micro-batch replaces exactly the deliveries it recomputed.
+    Each micro-batch adds one folder of results, and of each delivery those of its last micro-batch
+    count. So files grow with the micro-batches, not with the deliveries.
     """
     landed = os.path.join(run_dir, "landed")
     result = os.path.join(run_dir, name)
@@ -137,7 +138,7 @@ def _delivery_scoped(spark: SparkSession, base_dir: str, run_dir: str, compute,
         )
         # A delivery without any result left gets a row of NULLs, which replaces its earlier results.
         out = touched.join(compute(inputs), "delivery_id", "left")
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(result)
+        out.write.mode("overwrite").parquet(os.path.join(result, f"batch={batch_id}"))
 
     query = (
         lines.writeStream.foreachBatch(write)
@@ -145,7 +146,9 @@ def _delivery_scoped(spark: SparkSession, base_dir: str, run_dir: str, compute,
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return result
+    results = spark.read.parquet(result)
+    last = results.groupBy("delivery_id").agg(F.max("batch").alias("batch"))
+    return results.join(last, ["delivery_id", "batch"], "left_semi").drop("batch")
 
 
 def stream_validate_throughput(spark: SparkSession, base_dir: str, run_dir: str | None = None, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -155,8 +158,7 @@ def stream_validate_throughput(spark: SparkSession, base_dir: str, run_dir: str
     reported from the delivery table alone, as in the batch job.
     """
     run_dir = run_dir or _run_dir(spark, "validate-throughput")
-    result = _delivery_scoped(spark, base_dir, run_dir, lambda i: tp.validate_throughput(i, as_of), "validation")
-    streamed = spark.read.parquet(result)
+    streamed = _delivery_scoped(spark, base_dir, run_dir, lambda i: tp.validate_throughput(i, as_of), "validation")
     static = Inputs(spark, base_dir)
     without_lines = tp.validate_throughput(
         Inputs.of(
@@ -179,8 +181,7 @@ def stream_monthly_flow_totals(spark: SparkSession, base_dir: str, run_dir: str
     def totals(inputs: Inputs) -> DataFrame:
         return monthly_flow_totals(publish.flow_rows(publish.typed_once(inputs, as_of)))
 
-    result = _delivery_scoped(spark, base_dir, run_dir, totals, "totals")
-    totals_now = spark.read.parquet(result).where(F.col("flow_rows").isNotNull())
+    totals_now = _delivery_scoped(spark, base_dir, run_dir, totals, "totals").where(F.col("flow_rows").isNotNull())
     return totals_now.select("delivery_id", "pipeline_id", "date", "total_m3_d", "flow_rows")
 
 
