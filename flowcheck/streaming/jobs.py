@@ -30,6 +30,10 @@ from flowcheck.sources.history import parse_history
 from flowcheck.sources.tables import Inputs
 
 
+# Landed bytes that one micro-batch of throughput lines takes; a larger file is a micro-batch of its own.
+BATCH_BYTES = str(1 << 30)
+
+
 def state_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; a local session without one gets a fresh scratch folder."""
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -118,12 +122,13 @@ def _delivery_scoped(spark: SparkSession, base_dir: str, run_dir: str, compute,
     """Land arriving lines, then recompute ``compute(inputs)`` for the deliveries they touch.
 
     Each micro-batch adds one folder of results, and of each delivery those of its last micro-batch
-    count. So files grow with the micro-batches, not with the deliveries.
+    count. So files grow with the micro-batches, not with the deliveries. As a delivery's lines are
+    read again when more of them arrive, a micro-batch takes many small files at once.
     """
     landed = os.path.join(run_dir, "landed")
     result = os.path.join(run_dir, name)
     static = Inputs(spark, base_dir)
-    lines = _stream(spark, base_dir, "throughput_raw")
+    lines = _stream(spark, base_dir, "throughput_raw", ("maxBytesPerTrigger", BATCH_BYTES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(landed, f"batch={batch_id}"))

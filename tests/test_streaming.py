@@ -32,8 +32,9 @@ def test_files_grow_with_the_batches_not_with_the_deliveries(spark, scratch_dir)
     inputs = make_inputs(spark, [delivery(i, "trunk", False) for i in ids], [raw_row(i, 2, **sound_cells()) for i in ids])
     for name in ("pipeline_sources", "deliveries", "count_history"):
         inputs.table(name).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
-    inputs.throughput_raw.coalesce(1).write.parquet(os.path.join(scratch_dir, "throughput_raw.parquet"))
+    inputs.throughput_raw.repartition(8).write.parquet(os.path.join(scratch_dir, "throughput_raw.parquet"))
     run_dir = os.path.join(scratch_dir, "state")
     assert jobs.stream_monthly_flow_totals(spark, scratch_dir, run_dir).count() == 40
     files = [name for _, _, names in os.walk(os.path.join(run_dir, "totals")) for name in names if name.endswith(".parquet")]
     assert len(files) < 20
+    assert len([name for name in os.listdir(os.path.join(run_dir, "landed")) if name.startswith("batch=")]) == 1
