@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from flowcheck.operators import publish
 from flowcheck.operators import throughput as tp
 from flowcheck.operators.lineage import LEDGER_COLUMNS
-from flowcheck.session import AS_OF
+from flowcheck.session import AS_OF, state_root
 from flowcheck.sources.history import parse_history
 from flowcheck.sources.tables import Inputs
 
@@ -34,18 +33,6 @@ from flowcheck.sources.tables import Inputs
 BATCH_BYTES = str(1 << 30)
 
 
-def state_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a local session without one gets a fresh scratch folder."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    value = tempfile.mkdtemp(prefix="flowcheck-state-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    return value
-
-
 def _run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(state_root(spark), f"{name}-{_dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}")
 
