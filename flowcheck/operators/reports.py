@@ -8,8 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcheck.functions.dates import months_between_starts, ymd_date
-from flowcheck.functions.numbers import parse_decimal
+from flowcheck.functions.dates import months_between_starts
 from flowcheck.functions.text import cleaned
 from flowcheck.operators import facts, publish
 from flowcheck.operators import throughput as tp
@@ -69,14 +68,12 @@ def smallest_k(df: DataFrame, group: list[str], value: str, k: int, buckets: int
 def delivery_report_extras(inputs: Inputs, as_of: _dt.date = AS_OF) -> DataFrame:
     """Accepted date range, accepted throughput and the first rejected lines per sound delivery."""
     status = tp.delivery_status(inputs)
-    annotated = tp.annotate_rows(inputs, as_of)
+    annotated = tp.row_outcomes(inputs, as_of)
     rejected = F.size("issues") > 0
-    date = ymd_date(F.col("date"))
-    thr = parse_decimal(F.col("throughput"))
     per = annotated.groupBy("delivery_id").agg(
-        F.min(F.when(~rejected, date)).alias("min_date"),
-        F.max(F.when(~rejected, date)).alias("max_date"),
-        F.sum(F.when(~rejected & ~F.col("is_helper"), thr)).alias("accepted_throughput"),
+        F.min("accepted_date").alias("min_date"),
+        F.max("accepted_date").alias("max_date"),
+        F.sum("accepted_throughput").alias("accepted_throughput"),
         F.count_if(rejected).cast("bigint").alias("rejected_rows"),
     )
     sample = smallest_k(annotated.where(rejected), ["delivery_id"], "line_number", 5)
