@@ -29,7 +29,7 @@ from flowcheck.sources.history import parse_history
 from flowcheck.sources.tables import Inputs
 
 
-# Landed bytes that one micro-batch of throughput lines takes; a larger file is a micro-batch of its own.
+# Landed bytes that one micro-batch takes; a larger file is a micro-batch of its own.
 BATCH_BYTES = str(1 << 30)
 
 
@@ -37,7 +37,7 @@ def _run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(state_root(spark), f"{name}-{_dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}")
 
 
-def _stream(spark: SparkSession, base_dir: str, name: str, most: tuple[str, str] = ("maxFilesPerTrigger", "1")) -> DataFrame:
+def _stream(spark: SparkSession, base_dir: str, name: str, most: tuple[str, str] = ("maxBytesPerTrigger", BATCH_BYTES)) -> DataFrame:
     """A landed table as a stream whose micro-batches hold at most so many files or bytes."""
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     landed = spark.read.parquet(path)

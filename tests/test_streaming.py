@@ -38,3 +38,15 @@ def test_files_grow_with_the_batches_not_with_the_deliveries(spark, scratch_dir)
     files = [name for _, _, names in os.walk(os.path.join(run_dir, "totals")) for name in names if name.endswith(".parquet")]
     assert len(files) < 20
     assert len([name for name in os.listdir(os.path.join(run_dir, "landed")) if name.startswith("batch=")]) == 1
+
+
+def test_ledger_files_that_wait_together_are_one_batch(spark, scratch_dir):
+    ledger = spark.range(1, 13).selectExpr(
+        "id AS seq", "'trunk' AS source_name", "concat('file', id % 3) AS raw_filename", "'2025-01-01T00:00:00+00:00' AS date_retrieved_utc",
+        "'run' AS run_id", "'forced' AS run_type",
+    )
+    ledger.repartition(6).write.parquet(os.path.join(scratch_dir, "retrievals.parquet"))
+    run_dir = os.path.join(scratch_dir, "state")
+    latest = jobs.stream_latest_retrieval(spark, scratch_dir, run_dir)
+    assert sorted(row.seq for row in latest.collect()) == [10, 11, 12]
+    assert len([name for name in os.listdir(os.path.join(run_dir, "checkpoint", "commits")) if name.isdigit()]) == 1
