@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcheck.operators import facts
-from flowcheck.session import reuse
+from flowcheck.session import released, reuse
 from flowcheck.sources.commits import commit, current, write_name
 
 VERSIONS = "month date, version int, refresh date, facts bigint, added bigint, changed bigint, written string"
@@ -62,6 +62,7 @@ def superseded(spark: SparkSession, store: str) -> list[str]:
     return [f"{store}/facts/{name}" for name in sorted({v[6] for v in versions} - {v[6] for v in newest(versions).values()})]
 
 
+@released()
 def refresh_months(flow: DataFrame, store: str, refresh: _dt.date) -> list[_dt.date]:
     """Merge flow rows into the store and return the months that got a new version.
 
@@ -92,8 +93,6 @@ def refresh_months(flow: DataFrame, store: str, refresh: _dt.date) -> list[_dt.d
         rewritten = merged.join(F.broadcast(months), "date", "left_semi").select(*STORED, F.lit(name).alias("written"))
         commit(rewritten.hint("rebalance", "date").sortWithinPartitions("date"), f"{store}/facts", name)
         commit(spark.createDataFrame(versions + made, VERSIONS).coalesce(1), f"{store}/versions")
-    for kept in (incoming, merged):
-        kept.unpersist()
     return [row[0] for row in made]
 
 
