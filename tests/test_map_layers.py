@@ -3,6 +3,7 @@
 import json
 import math
 
+import pandas as pd
 import pytest
 
 from flowcheck.operators import map_layers
@@ -81,3 +82,16 @@ def test_distances_to_features_of_the_same_pipeline(spark, checked):
 def test_first_data_file_of_a_page(spark, html, link):
     pages = spark.createDataFrame([("https://oil.example/data/", html)], "url string, html string")
     assert discover_file_links(pages).first().file_url == link
+
+
+def test_features_are_judged_in_parts_of_bounded_text():
+    rows = pd.DataFrame({"feature": ["a" * 4, None, "b" * 7, "c" * 30, "d"], "place": range(5)})
+    parts = [part["place"].tolist() for part in map_layers.parts_by_text(rows, rows["feature"], most=10)]
+    assert parts == [[0, 1], [2], [3, 4]]
+
+
+def test_a_batch_of_several_parts_keeps_every_verdict_in_place(spark):
+    line = shape("LineString", [[10 + i / 100_000, 50] for i in range(30_000)])
+    layers = spark.createDataFrame([(1, "line", "corridor", "raw/1.geojson", layer(*[line, None] * 6))], "layer_id long, source_name string, layer_kind string, path string, geojson string")
+    found = map_layers.checked_features(layers, spark.createDataFrame([("line", "line_id")], "source_name string, pipeline_id string"))
+    assert [(r.object_id, r.reason) for r in found.orderBy("feature_index").collect()] == [x for i in range(0, 12, 2) for x in ((i, None), (None, "null_geometry"))]
