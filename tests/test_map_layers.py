@@ -95,3 +95,10 @@ def test_a_batch_of_several_parts_keeps_every_verdict_in_place(spark):
     layers = spark.createDataFrame([(1, "line", "corridor", "raw/1.geojson", layer(*[line, None] * 6))], "layer_id long, source_name string, layer_kind string, path string, geojson string")
     found = map_layers.checked_features(layers, spark.createDataFrame([("line", "line_id")], "source_name string, pipeline_id string"))
     assert [(r.object_id, r.reason) for r in found.orderBy("feature_index").collect()] == [x for i in range(0, 12, 2) for x in ((i, None), (None, "null_geometry"))]
+
+
+def test_a_filter_on_the_verdict_does_not_judge_again(spark):
+    layers = spark.range(3).selectExpr("id AS layer_id", "'line' AS source_name", "'corridor' AS layer_kind", "'' AS path", "string(id) AS geojson")
+    found = map_layers.checked_features(layers, spark.createDataFrame([("line", "line_id")], "source_name string, pipeline_id string"))
+    plan = found.where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
