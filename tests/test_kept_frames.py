@@ -8,6 +8,7 @@ from flowcheck.functions.numbers import parse_decimal
 from flowcheck.functions.text import cleaned, normalized
 from flowcheck.operators import publish, reports
 from flowcheck.operators import throughput as tp
+from flowcheck.operators import workbooks as wb
 from flowcheck.session import released, reuse
 from tests.builders import delivery, make_inputs, raw_row, sound_cells
 
@@ -41,3 +42,11 @@ def test_cells_without_odd_white_space_read_like_the_others(spark):
         ("", "", None), ("", None, None), ("a b", "a b", None), ("a b", "a b", None), ("a", "a", None), ("a b", "a b", None),
         ("12", "12", 12.0), ("12", "12", 12.0), ("12", "12", 12.0), (".5", ".5", 0.5), ("1e999", "1e999", None), ("1d", "1d", None),
     ]
+
+
+def test_workbook_reports_are_worked_out_once(spark, capsys):
+    inputs = make_inputs(spark, [delivery(1, "trunk", False, file_kind="production_xlsx"), delivery(2, "trunk", False, file_kind="rail_xlsx")], [])
+    for report in (wb.production_report(inputs), wb.rail_report(inputs)):
+        assert [row.fatal for row in report.collect()] == [True]
+        report.explain()
+        assert "Join" not in capsys.readouterr().out
