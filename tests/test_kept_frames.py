@@ -50,3 +50,11 @@ def test_workbook_reports_are_worked_out_once(spark, capsys):
         assert [row.fatal for row in report.collect()] == [True]
         report.explain()
         assert "Join" not in capsys.readouterr().out
+
+
+def test_tasks_that_look_for_repeated_keys_hold_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(tp, "ROWS_PER_TASK", 2)
+    lines = [raw_row(1, line, **sound_cells(throughput=str(line))) for line in range(2, 15)]
+    checked = tp.checked_rows(make_inputs(spark, [delivery(1, "trunk", False)], lines))
+    assert checked.rdd.getNumPartitions() == 7
+    assert {row.group_size for row in checked.collect()} == {13}
