@@ -10,6 +10,7 @@ from flowcheck.operators import publish, reports
 from flowcheck.operators import throughput as tp
 from flowcheck.operators import workbooks as wb
 from flowcheck.session import released, reuse
+from flowcheck.sources.tables import Inputs
 from tests.builders import delivery, make_inputs, raw_row, sound_cells
 
 
@@ -58,3 +59,9 @@ def test_tasks_that_look_for_repeated_keys_hold_few_rows(spark, monkeypatch):
     checked = tp.checked_rows(make_inputs(spark, [delivery(1, "trunk", False)], lines))
     assert checked.rdd.getNumPartitions() == 7
     assert {row.group_size for row in checked.collect()} == {13}
+
+
+def test_one_task_reads_few_bytes_of_a_landed_table(spark, scratch_dir):
+    table = f"{scratch_dir}/pipeline_sources.parquet"
+    spark.range(12_000_000).select(F.xxhash64("id").alias("x")).coalesce(1).write.option("parquet.block.size", 4 << 20).parquet(table)
+    assert Inputs(spark, scratch_dir).pipeline_sources.rdd.getNumPartitions() > 8
